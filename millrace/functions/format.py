@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -24,7 +25,7 @@ def float32_text(value: Column | str) -> Column:
     return _col(value).cast("float").cast("string")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _six_decimals(v: pd.Series) -> pd.Series:
     # Python rounds the exact binary value half to even, which Java's
     # formatter (half up on the shortest digits) does not.
