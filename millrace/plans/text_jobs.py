@@ -166,7 +166,9 @@ def corpus_stats_job(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if("blank").alias("blank"),
         F.sum("raw").cast("long").alias("raw_tokens"),
         F.sum("kept").cast("long").alias("kept"),
-        ((F.sum("nonempty") - F.sum("kept")) / F.sum("nonempty")).cast("double").alias("stop_share"),
+        F.try_divide(F.sum("nonempty") - F.sum("kept"), F.sum("nonempty"))
+        .cast("double")
+        .alias("stop_share"),
         F.max("raw").cast("long").alias("longest_line"),
     )
 
