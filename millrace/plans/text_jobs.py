@@ -203,3 +203,32 @@ def repeated_lines_job(spark: SparkSession, tables: str, min_rows: int = 3) -> D
         )
     )
     return agg.where(F.col("occurrences") >= min_rows)
+
+
+def approx_vocabulary_size_job(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct kept words per corpus (HyperLogLog++, relative
+    standard deviation ``rsd``) with the exact number of kept tokens."""
+    words = T.kept_words(_lines(spark, tables).select("corpus", "text"), keep=["corpus"])
+    return words.groupBy("corpus").agg(
+        F.approx_count_distinct("word", rsd).alias("n_words"), F.count(F.lit(1)).alias("n_tokens")
+    )
+
+
+def approx_heavy_hitter_words_job(
+    spark: SparkSession, tables: str, share: float = 0.001, counters: int = 4000
+) -> DataFrame:
+    """Words making up at least ``share`` of all kept tokens, with estimated
+    counts, from one bounded-memory pass.
+
+    With ``counters`` = 4/``share`` Misra-Gries counters every estimate is
+    low by at most ``share / 4`` of the tokens, so reporting the words whose
+    estimate reaches ``0.75 * share`` returns every word at ``share`` or
+    above and none below ``share / 2``.
+    """
+    from millrace.operators.sketches import frequent_items
+
+    words = T.kept_words(_lines(spark, tables).select("text"))
+    est, total = frequent_items(words, "word", counters)
+    return est.where(F.col("est") >= total * (0.75 * share)).select(
+        F.col("item").alias("word"), F.col("est").cast("long").alias("est_cnt")
+    )

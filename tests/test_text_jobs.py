@@ -32,3 +32,36 @@ def test_top_words_is_prefix_of_sorted_counts(spark, sf001):
     counts = J.word_count_job(spark, sf001).orderBy("cnt", "word").collect()
     ordered = sorted(((r.word, r.cnt) for r in counts), key=lambda t: (-t[1], t[0]))[:50]
     assert [(w, c) for _, w, c in sorted(top)] == ordered
+
+
+def test_approx_vocabulary_size_within_five_percent(spark, sf001):
+    exact = {r.corpus: r for r in J.vocabulary_size_job(spark, sf001).collect()}
+    for r in J.approx_vocabulary_size_job(spark, sf001).collect():
+        assert r.n_tokens == exact[r.corpus].n_tokens
+        assert abs(r.n_words - exact[r.corpus].n_words) <= 0.05 * exact[r.corpus].n_words
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_heavy_hitters_meet_their_bounds(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    exact = {r.word: r.cnt for r in J.word_count_job(spark, root).collect()}
+    n = sum(exact.values())
+    got = {r.word: r.est_cnt for r in J.approx_heavy_hitter_words_job(spark, root).collect()}
+    assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(got)
+    for w, est in got.items():
+        assert exact[w] >= 0.0005 * n
+        assert abs(est - exact[w]) <= 0.0005 * n
+
+
+def test_heavy_hitters_with_small_summaries(spark):
+    from millrace.operators.sketches import frequent_items
+
+    # Made-up token stream: a few frequent words and a long tail.
+    words = [f"w{i % 7}" for i in range(3000)] + [f"t{i}" for i in range(3000)]
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(5)
+    est, total = frequent_items(df, "word", 50)
+    got = {r.item: r.est for r in est.collect()}
+    true = {f"w{i}": 3000 // 7 + (1 if i < 3000 % 7 else 0) for i in range(7)}
+    n = len(words)
+    for w, c in true.items():
+        assert c - n / 51 <= got.get(w, 0) <= c
