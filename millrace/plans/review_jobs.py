@@ -551,3 +551,45 @@ def approx_price_quantiles_job(
         F.percentile_approx("price", 0.5, accuracy).alias("p50"),
         F.percentile_approx("price", 0.9, accuracy).alias("p90"),
     )
+
+
+NEAR_DUPLICATE_REVIEWS_SQL = f"""
+WITH d AS (SELECT DISTINCT reviewer_id, asin, unix_review_time,
+                  list_distinct({REVIEW_TOKENS_SQL_EXPR}) AS toks FROM (SELECT DISTINCT * FROM reviews)),
+q AS (SELECT reviewer_id, asin, unix_review_time, min(toks) AS toks FROM d
+      GROUP BY 1, 2, 3 HAVING len(min(toks)) >= 10)
+SELECT a.reviewer_id AS reviewer_a, a.asin AS asin_a, a.unix_review_time AS time_a,
+       b.reviewer_id AS reviewer_b, b.asin AS asin_b, b.unix_review_time AS time_b,
+       len(list_intersect(a.toks, b.toks))::DOUBLE / len(list_distinct(list_concat(a.toks, b.toks))) AS jaccard
+FROM q a JOIN q b
+  ON (a.reviewer_id, a.asin, a.unix_review_time) < (b.reviewer_id, b.asin, b.unix_review_time)
+WHERE len(list_intersect(a.toks, b.toks)) * 5 >= len(list_distinct(list_concat(a.toks, b.toks))) * 4
+"""
+
+
+def near_duplicate_reviews_job(spark: SparkSession, tables: str, min_tokens: int = 10) -> DataFrame:
+    """Pairs of different reviews whose sets of kept tokens have Jaccard
+    similarity of at least 0.8, found exactly by prefix filtering.
+
+    A review is identified by (reviewer, product, time); exact repeated rows
+    count once, and reviews with fewer than ``min_tokens`` distinct kept
+    tokens take no part.
+    """
+    from millrace.operators.similarity import jaccard_pairs
+
+    d = distinct_reviews(reviews(spark, tables))
+    keyed = d.select(
+        F.struct("reviewer_id", "asin", "unix_review_time").alias("id"),
+        F.array_sort(F.array_distinct(kept_tokens("review_text", "unicode"))).alias("toks"),
+    )
+    sets = keyed.groupBy("id").agg(F.min("toks").alias("toks")).where(F.size("toks") >= min_tokens)
+    pairs = jaccard_pairs(sets)
+    return pairs.select(
+        F.col("ida.reviewer_id").alias("reviewer_a"),
+        F.col("ida.asin").alias("asin_a"),
+        F.col("ida.unix_review_time").alias("time_a"),
+        F.col("idb.reviewer_id").alias("reviewer_b"),
+        F.col("idb.asin").alias("asin_b"),
+        F.col("idb.unix_review_time").alias("time_b"),
+        "jaccard",
+    )

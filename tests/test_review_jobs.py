@@ -25,6 +25,7 @@ CASES = [
     (J.duplicate_review_texts_job, J.DUPLICATE_REVIEW_TEXTS_SQL),
     (J.distinctive_words_by_rating_job, J.DISTINCTIVE_WORDS_BY_RATING_SQL),
     (J.tfidf_top_terms_per_product_job, J.TFIDF_TOP_TERMS_PER_PRODUCT_SQL),
+    (J.near_duplicate_reviews_job, J.NEAR_DUPLICATE_REVIEWS_SQL),
 ]
 
 
