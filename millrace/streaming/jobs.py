@@ -410,3 +410,95 @@ def read_buy_click_attribution(spark: SparkSession, sink: str) -> DataFrame:
     return pairs.groupBy("session_id", "item_id", "buy_ts").agg(
         F.count(F.lit(1)).alias("clicks_before"), F.min("click_ts").alias("first_click")
     )
+
+
+# ------------------------------------------------------------ session windows
+
+# A new burst starts when the gap to the previous click exceeds this.
+BURST_GAP_MICROS = 30 * 60 * 1_000_000
+
+_BURST_STATE = "ts array<bigint>, txt array<string>, item array<bigint>, cat array<string>"
+_BURST_OUT = (
+    "session_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, clicks bigint, items bigint"
+)
+
+
+def _bursts(key, frames, state):
+    """Fold a session's new clicks into its state and emit all its bursts."""
+    import pandas as pd
+
+    (session_id,) = key
+    parts = [f[["ts", "txt", "item", "cat"]] for f in frames]
+    if state.exists:
+        ts, txt, item, cat = state.get
+        parts.append(pd.DataFrame({"ts": ts, "txt": txt, "item": item, "cat": cat}))
+    rows = pd.concat(parts, ignore_index=True).drop_duplicates(["txt", "item", "cat"])
+    rows = rows.sort_values(["ts", "item"], kind="mergesort").reset_index(drop=True)
+    state.update(
+        (rows["ts"].tolist(), rows["txt"].tolist(), rows["item"].tolist(), rows["cat"].tolist())
+    )
+    new_burst = rows["ts"].diff().fillna(BURST_GAP_MICROS + 1) > BURST_GAP_MICROS
+    rows["burst"] = new_burst.cumsum()
+    g = rows.groupby("burst")
+    out = pd.DataFrame(
+        {
+            "session_id": session_id,
+            "burst_start": pd.to_datetime(g["ts"].min().values, unit="us"),
+            "burst_end": pd.to_datetime(g["ts"].max().values, unit="us"),
+            "clicks": g.size().values,
+            "items": g["item"].nunique().values,
+        }
+    )
+    yield out
+
+
+def start_session_windows(
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    wait: bool = True,
+) -> StreamingQuery:
+    """Bursts of each session's clicks as the log streams in.
+
+    A stateful operator per session keeps the session's distinct click rows
+    (so repeats count once and late rows land in the right burst) and, when
+    the session receives rows, re-emits all of its bursts; each micro-batch
+    appends those as a delta and the reader keeps each session's latest
+    emission.  Sessions are processed in parallel by the state store's
+    partitions.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    c = stream.withColumn("_ts", wall_clock("ts")).where(
+        F.col("item_id").isNotNull() & F.col("_ts").isNotNull()
+    )
+    rows = c.select(
+        "session_id",
+        F.timestamp_diff("MICROSECOND", epoch, F.col("_ts")).alias("ts"),
+        F.col("ts").alias("txt"),
+        F.col("item_id").alias("item"),
+        F.col("category").alias("cat"),
+    )
+    bursts = rows.groupBy("session_id").applyInPandasWithState(
+        _bursts, _BURST_OUT, _BURST_STATE, "update", "NoTimeout"
+    )
+
+    def build(b: DataFrame, _batch_id: int) -> DataFrame:
+        return b
+
+    q = (
+        _writer(bursts, checkpoint, available_now)
+        .outputMode("update")
+        .foreachBatch(_delta_writer(sink, build))
+        .start()
+    )
+    return _run(q, wait)
+
+
+def read_session_windows(spark: SparkSession, sink: str) -> DataFrame:
+    """Final bursts: each session's bursts from its latest emission."""
+    deltas = _read_deltas(spark, sink, _BURST_OUT)
+    last = deltas.groupBy("session_id").agg(F.max("batch").alias("batch"))
+    return deltas.join(last, ["session_id", "batch"]).select(
+        "session_id", "burst_start", "burst_end", "clicks", "items"
+    )

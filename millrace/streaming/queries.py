@@ -81,3 +81,10 @@ def stream_buy_click_attribution_job(spark: SparkSession, tables: str) -> DataFr
         f"{run}/checkpoint",
     )
     return S.read_buy_click_attribution(spark, f"{run}/sink")
+
+
+def stream_session_windows_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Activity bursts of each session (30 idle minutes end a burst)."""
+    run = scratch_dir(spark, "stream_session_windows")
+    S.start_session_windows(_stream(spark, tables, "click_log"), f"{run}/sink", f"{run}/checkpoint")
+    return S.read_session_windows(spark, f"{run}/sink")

@@ -136,3 +136,23 @@ def test_stream_buy_click_attribution(spark, sf001):
         " AND cd.ts BETWEEN bd.ts - INTERVAL 1 HOUR AND bd.ts GROUP BY 1, 2, 3"
     )
     assert got == sql_rows(sf001, sql)
+
+
+def test_stream_session_windows(spark, odd):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from millrace.functions.time import seconds_between, wall_clock
+
+    run = _run_twice(spark, odd, "click_log", S.start_session_windows, sink="{run}/sink")
+    got = rows_of(S.read_session_windows(spark, f"{run}/sink"))
+    raw = spark.read.parquet(f"{odd}/click_log.parquet").dropDuplicates()
+    rows = raw.withColumn("t", wall_clock("ts")).where("item_id IS NOT NULL AND t IS NOT NULL")
+    w = Window.partitionBy("session_id").orderBy("t")
+    gap = seconds_between(F.lag("t").over(w), F.col("t"))
+    flagged = rows.withColumn("new", F.when(gap.isNull() | (gap > 1800), 1).otherwise(0))
+    numbered = flagged.withColumn("burst", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    want = numbered.groupBy("session_id", "burst").agg(
+        F.min("t"), F.max("t"), F.count(F.lit(1)), F.count_distinct("item_id")
+    ).drop("burst")
+    assert got == rows_of(want)
