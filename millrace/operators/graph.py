@@ -1,7 +1,7 @@
 """Iterative graph algorithms written as DataFrame joins and aggregations.
 
 Each iteration is a few shuffles over edge and label tables; the loop on
-the driver only decides whether to go on (from one aggregated number), and
+the Spark driver only decides whether to go on (from one aggregated number), and
 lineage is cut every few iterations with ``checkpoint()`` into the shared
 checkpoint folder, so a lost executor recomputes at most those iterations.
 """

@@ -1,6 +1,6 @@
 """Writers for reports, sharded tables and keyed document stores.
 
-Every writer is a distributed write; nothing passes through the driver.
+Every writer is a distributed write; nothing passes through the Spark driver.
 """
 
 from __future__ import annotations

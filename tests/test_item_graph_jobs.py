@@ -1,4 +1,4 @@
-"""Item pair and graph jobs against SQL and brute-force references."""
+"""Item pair and graph jobs against SQL and brute-force computations."""
 
 from __future__ import annotations
 
