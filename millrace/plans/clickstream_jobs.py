@@ -554,25 +554,31 @@ FROM g WHERE n >= 2 GROUP BY 1
 
 def click_gap_stats_job(spark: SparkSession, tables: str) -> DataFrame:
     """Seconds between consecutive clicks of a session, summarised per session
-    length (2..10, and 11 for longer sessions); repeated rows count once."""
+    length (2..10, and 11 for longer sessions); repeated rows count once.
+
+    Gaps are summed per session first (a partial aggregate), then joined
+    with the session lengths, one row per session on each side.
+    """
+    from millrace.operators.sequences import consecutive_pairs
+
     raw = read_table(spark, tables, "click_log")
     distinct = valid_clicks(raw.dropDuplicates())
-    w = Window.partitionBy("session_id").orderBy("ts")
-    per = distinct.select(
-        "session_id",
-        F.count(F.lit(1)).over(Window.partitionBy("session_id")).alias("n"),
-        seconds_between(F.col("ts"), F.lead("ts").over(w)).alias("gap"),
+    pairs = consecutive_pairs(distinct, "session_id", "ts", "item_id")
+    gaps = pairs.select("session_id", seconds_between("ts_a", "ts_b").alias("gap"))
+    per_session = gaps.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("g"),
+        F.sum("gap").alias("s"),
+        F.max("gap").alias("m"),
+        F.count_if(F.col("gap") > 1800).alias("lg"),
     )
-    return (
-        per.where(F.col("n") >= 2)
-        .groupBy(F.least("n", F.lit(11)).cast("int").alias("length"))
-        .agg(
-            F.count_distinct("session_id").alias("sessions"),
-            F.count("gap").alias("gaps"),
-            F.avg("gap").alias("mean_gap"),
-            F.max("gap").alias("max_gap"),
-            F.count_if(F.col("gap") > 1800).alias("long_gaps"),
-        )
+    sizes = distinct.groupBy("session_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    joined = sizes.join(per_session, "session_id")
+    return joined.groupBy(F.least("n", F.lit(11)).cast("int").alias("length")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("g").alias("gaps"),
+        (F.sum("s") / F.sum("g")).alias("mean_gap"),
+        F.max("m").alias("max_gap"),
+        F.sum("lg").alias("long_gaps"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.graph import connected_components, pagerank
@@ -15,6 +15,7 @@ from millrace.operators.pairs import (
     top_pairs,
 )
 from millrace.operators.relational import top_k, top_k_per_group
+from millrace.operators.sequences import consecutive_pairs
 from millrace.plans.clickstream_jobs import VALID_BUYS_SQL, VALID_CLICKS_SQL, buys, clicks
 from millrace.sources.logs import valid_clicks
 from millrace.sources.tables import read_table
@@ -115,12 +116,10 @@ def co_click_components_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def click_transitions(click_rows: DataFrame) -> DataFrame:
     """Weighted edges ``(src, dst, w)``: how often a session clicked ``dst``
-    right after ``src`` (different items; repeated rows count once; clicks
-    ordered by time, then item)."""
-    w = Window.partitionBy("session_id").orderBy("ts", "item_id")
-    steps = click_rows.select("item_id", F.lead("item_id").over(w).alias("nxt"))
-    moves = steps.where(F.col("nxt").isNotNull() & (F.col("nxt") != F.col("item_id")))
-    return moves.groupBy(F.col("item_id").alias("src"), F.col("nxt").alias("dst")).agg(
+    right after ``src`` (different items; clicks ordered by time, then item)."""
+    pairs = consecutive_pairs(click_rows, "session_id", "ts", "item_id")
+    moves = pairs.where(F.col("tie_a") != F.col("tie_b"))
+    return moves.groupBy(F.col("tie_a").alias("src"), F.col("tie_b").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("w")
     )
 

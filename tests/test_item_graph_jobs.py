@@ -89,3 +89,19 @@ def test_pagerank_against_power_iteration(spark, sf001):
     assert len(got) == n
     for v, i in idx.items():
         assert abs(got[v] - pr[i]) <= 1e-4 * pr[i]
+
+
+def test_chunked_transitions_equal_whole_session_order(spark, odd):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = C.valid_clicks(spark.read.parquet(f"{odd}/click_log.parquet").dropDuplicates())
+    w = Window.partitionBy("session_id").orderBy("ts", "item_id")
+    nxt = rows.select("item_id", F.lead("item_id").over(w).alias("nxt")).where(
+        F.col("nxt").isNotNull() & (F.col("nxt") != F.col("item_id"))
+    )
+    want = nxt.groupBy(F.col("item_id").alias("src"), F.col("nxt").alias("dst")).agg(
+        F.count(F.lit(1)).cast("double").alias("w")
+    )
+    got = J.click_transitions(rows)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
