@@ -8,43 +8,66 @@ checkpoint folder, so a lost executor recomputes at most those iterations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import checkpoint_root
+from millrace.session import ensure_checkpoint_dir
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
+def link_components(links: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as links ``(a, b)``.
 
+    Returns ``(node, component)`` for every node with a link to another one,
+    where the component is named by its smallest node.  Each round first
+    connects the larger neighbours of every node to its smallest neighbour,
+    then does the same for the smaller ones, which shortens all paths at once:
+    the number of rounds grows with the logarithm of the longest path.  The
+    loop ends when a round changes nothing.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = (
+        links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
+        .where(F.col("node") != F.col("to"))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
+    while True:
+        new_state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
+        if new_state == state:
+            return edges.withColumnRenamed("to", "component")
+        state = new_state
+        both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        smallest = both.groupBy("node").agg(F.min("to").alias("low"))
+        large = (
+            both.join(smallest, "node")
+            .where(F.col("to") > F.col("node"))
+            .select(F.col("to").alias("node"), F.least("low", "node").alias("to"))
+            .distinct()
+        )
+        smallest = large.groupBy("node").agg(F.min("to").alias("low"))
+        small = large.join(smallest, "node").where(F.col("to") != F.col("low"))
+        edges = (
+            small.select(F.col("to").alias("node"), F.col("low").alias("to"))
+            .unionByName(smallest.withColumnRenamed("low", "to"))
+            .distinct()
+            .checkpoint()
+        )
 
-def connected_components(
-    memberships: DataFrame, max_iterations: int = 100, checkpoint_every: int = 1
-) -> DataFrame:
+
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Components of items linked by sharing a group.
 
-    ``memberships`` holds distinct ``(g, i)`` rows.  Labels start as the item
-    ids; each round every group takes the smallest label of its items and
-    every item the smallest label of its groups, until nothing changes.
-    Returns ``(i, component)`` with the component's smallest item id.
+    ``memberships`` holds ``(g, i)`` rows and is read once.  Returns
+    ``(i, component)`` with the component's smallest item id for every item.
     """
-    spark = memberships.sparkSession
-    _ensure_checkpoint_dir(spark)
-    labels = memberships.select("i").distinct().select("i", F.col("i").alias("label"))
-    for it in range(max_iterations):
-        group_label = memberships.join(labels, "i").groupBy("g").agg(F.min("label").alias("gl"))
-        new = memberships.join(group_label, "g").groupBy("i").agg(F.min("gl").alias("label"))
-        if (it + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "i").where(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+    ensure_checkpoint_dir(memberships.sparkSession)
+    memberships = memberships.select("g", "i").checkpoint()
+    first = memberships.groupBy("g").agg(F.min("i").alias("a"))
+    links = memberships.join(first, "g").select("a", F.col("i").alias("b"))
+    found = link_components(links).withColumnRenamed("node", "i")
+    items = memberships.select("i").distinct()
+    return items.join(found, "i", "left").select("i", F.coalesce("component", "i").alias("component"))
 
 
 def pagerank(
@@ -61,7 +84,7 @@ def pagerank(
     falls below ``tol``.  Returns ``(node, pagerank)``.
     """
     spark = edges.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     norm = norm.checkpoint()

@@ -1,20 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB over the same tables."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
-import math
 import os
-import duckdb
+
 import pytest
 
 from millrace.session import build_session
 
-TABLES = [
-    "click_log", "buy_log", "reviews", "products", "text_lines", "inbox_objects",
-    "access_log", "documents", "events", "lineitem", "part",
-]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -39,51 +32,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        p = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        return round(v, 9)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(folder: str, sql: str) -> list[tuple]:
-    con = duck(folder)
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, folder: str, sql: str) -> None:
-    got = rows_of(df)
-    want = sql_rows(folder, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert len(g) == len(w)
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float) and not math.isinf(a):
-                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (g, w)
-            else:
-                assert a == b, (g, w)

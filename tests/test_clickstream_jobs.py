@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, rows_of
+from table_checks import assert_same, rows_of
 
 from millrace.plans import clickstream_jobs as J
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 
 from millrace.plans import clickstream_jobs as C
 from millrace.plans import item_graph_jobs as J

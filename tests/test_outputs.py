@@ -6,7 +6,7 @@ import glob
 import os
 import tempfile
 
-from conftest import rows_of
+from table_checks import rows_of
 
 from millrace import cli
 from millrace.plans import access_jobs, clickstream_jobs, text_jobs

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 
 from millrace.plans import review_jobs as J
 

@@ -11,7 +11,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-from conftest import rows_of
+from table_checks import rows_of
 
 from millrace.plans import access_jobs, clickstream_jobs, upload_jobs
 from millrace.streaming import jobs as S
@@ -111,7 +111,7 @@ def test_stream_clean_documents_and_word_counts(spark, odd):
 
 
 def test_stream_buy_click_attribution(spark, sf001):
-    from conftest import sql_rows
+    from table_checks import sql_rows
 
     folder_c, chunks_c = _split(sf001, "click_log", 3)
     folder_b, chunks_b = _split(sf001, "buy_log", 3)
