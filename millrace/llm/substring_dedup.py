@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from millrace.llm.words import hash_words, inside, text_buffer, windows, word_bounds
 
 #: Words whose phrases are compared inside a task before the rest is sent.
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 20
 #: Text that one reference block indexes, and that one group of documents holds.
 BLOCK_BYTES = 8 << 20
 _PRIME, _STEP = 2_147_483_647, 48_271
@@ -35,15 +35,38 @@ PLACE = [("doc", np.int64), ("tag", np.int64), ("start", np.int32)]
 SOURCE = [("source_doc", np.int64), ("source_start", np.int32)]
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, which compresses runs of similar numbers well."""
+def _planes(values: np.ndarray) -> bytes:
+    """Bytes of equal weight side by side, which compresses similar numbers well."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def _unpack(parts: pa.Array, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    whole = [np.frombuffer(p, np.uint8).reshape(size, -1).T for p in parts.to_pylist() if p]
-    return np.ascontiguousarray(np.concatenate(whole)).view(kind).ravel() if whole else np.zeros(0, kind)
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _pack(name: str, values: np.ndarray) -> bytes:
+    """Documents as runs, word positions as steps from one to the next, hashes as they are."""
+    if name == "hash":
+        return values.tobytes()
+    if name.endswith("start"):
+        return _planes(np.diff(values, prepend=values.dtype.type(0)))
+    first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+    lengths = np.diff(np.r_[first, len(values)]).astype(np.int32)
+    return len(first).to_bytes(8, "little") + _planes(values[first]) + _planes(lengths)
+
+
+def _unpack_one(name: str, data: bytes, kind: type) -> np.ndarray:
+    if name == "hash":
+        return np.frombuffer(data, kind)
+    if name.endswith("start"):
+        return np.cumsum(_from_planes(data, kind), dtype=kind)
+    end = 8 + np.dtype(kind).itemsize * int.from_bytes(data[:8], "little")
+    return np.repeat(_from_planes(data[8:end], kind), _from_planes(data[end:], np.int32))
+
+
+def _unpack(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    parts = [_unpack_one(name, data, kind) for data in table[name].to_pylist() if data]
+    return np.concatenate(parts) if parts else np.zeros(0, kind)
 
 
 def _group_of(doc: np.ndarray, groups: int) -> np.ndarray:
@@ -57,13 +80,13 @@ def _group_column(doc: Column, groups: int) -> Column:
 
 def _packed_rows(key: str, keys: np.ndarray, columns: dict[str, np.ndarray], names: list[str]) -> pa.RecordBatch:
     """One row per value of ``keys``, each column packed; names without values are null."""
-    order = np.argsort(keys, kind="stable")
+    order = np.lexsort((columns["start"], columns["doc"], keys))
     found, starts = np.unique(keys[order], return_index=True)
     bounds = [*starts.tolist(), len(keys)]
     arrays = [pa.array(found.astype(np.int32))]
     for name in names:
         values = columns[name][order] if name in columns else None
-        packed = [None if values is None else _pack(values[a:b]) for a, b in zip(bounds, bounds[1:])]
+        packed = [None if values is None else _pack(name, values[a:b]) for a, b in zip(bounds, bounds[1:])]
         arrays.append(pa.array(packed, pa.binary()))
     return pa.RecordBatch.from_arrays(arrays, [key, *names])
 
@@ -136,9 +159,9 @@ def find_factors(docs: DataFrame, blocks: int, window: int) -> DataFrame:
     def look_up(block: pa.Table) -> pa.Table:
         known = pa.compute.is_null(block["hash"])
         done, asked = block.filter(known), block.filter(pa.compute.invert(known))
-        found = {name: _unpack(done[name], kind) for name, kind in PLACE + SOURCE}
-        columns = {name: _unpack(asked[name], kind) for name, kind in PLACE}
-        more = _pointers(columns, *_repeats(_unpack(asked["hash"], np.uint64), columns))
+        found = {name: _unpack(done, name, kind) for name, kind in PLACE + SOURCE}
+        columns = {name: _unpack(asked, name, kind) for name, kind in PLACE}
+        more = _pointers(columns, *_repeats(_unpack(asked, "hash", np.uint64), columns))
         found = {name: np.concatenate([found[name], more[name]]) for name in found}
         return pa.Table.from_batches([_packed_rows("group", _group_of(found["doc"], blocks), found, names[:-1])])
 
@@ -183,7 +206,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     blocks = max(1, -(-size // BLOCK_BYTES))
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
-    keys = {"_doc": doc, "_tag": F.crc32(text)}
+    repeated = not docs.groupBy(id_col).count().where("count > 1").isEmpty()
+    keys = {"_doc": doc, "_tag": F.crc32(text) if repeated else F.lit(0).cast("long")}
     pointers = find_factors(docs.select(*(c.alias(n) for n, c in keys.items()), text.alias("_text")), blocks, window)
     grouped = docs.withColumns(keys | {"_group": _group_column(doc, blocks)})
     out = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
@@ -191,7 +215,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kept_columns = docs.columns
 
     def parse(group: pa.Table, answers: pa.Table) -> pa.Table:
-        found = {name: _unpack(answers[name], kind) for name, kind in PLACE + SOURCE}
+        found = {name: _unpack(answers, name, kind) for name, kind in PLACE + SOURCE}
         order = np.lexsort((found["tag"], found["doc"]))
         found = {name: values[order] for name, values in found.items()}
         new = np.diff(found["doc"], prepend=-1) != 0
