@@ -151,7 +151,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                     {"query_id": np.repeat(ids, hit.sum(axis=1)), "id": run.ids[hit], "score": run.scores[hit].astype(np.int64)}
                 )
 
+    # Every pair of blocks is work for one task, however few bytes it has.
     found = pairs.select("query_ids", "query_values", "data_ids", "data_values")
+    found = found.repartition(max(1, meetings.count()))
     found = found.mapInPandas(find, "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

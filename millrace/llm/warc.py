@@ -14,7 +14,6 @@ import struct
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 import zstandard
@@ -25,9 +24,12 @@ from millrace.session import ensure_checkpoint_dir, scratch_dir
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+#: Uncompressed records that one task reads back.
+READ_BYTES = 32 << 20
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = "bundle string, frame int, at int, length int"
+INDEX_TYPES = [pa.string(), pa.int32(), pa.int32(), pa.int32()]
 
 
 def _header(lines: list[tuple[str, object]]) -> bytes:
@@ -163,8 +165,8 @@ def write_bundles(
     ensure_checkpoint_dir(spark)
     folder = folder or scratch_dir(spark, "warc")
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    pafs_fs, place = pafs.FileSystem.from_uri(folder)
-    pafs_fs.create_dir(place, recursive=True)
+    store, place = pafs.FileSystem.from_uri(folder)
+    store.create_dir(place, recursive=True)
 
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(
@@ -198,12 +200,11 @@ def write_bundles(
                         bundle = BundleWriter(f"{folder}/{uuid.uuid4().hex}.warc.zst")
                     record = format_record(record_id, url, body, digest, first_id, revisit, date)
                     index.append((bundle.path, *bundle.add(record)))
-                frame = pd.DataFrame(index, columns=["bundle", "frame", "at", "length"])
-                frame.insert(0, "id", batch.column(0).to_pandas())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(pa.array(frame[c], t) for c, t in zip(frame.columns[1:], [pa.string(), *[pa.int32()] * 3]))],
-                    [id_col, "bundle", "frame", "at", "length"],
-                )
+                if index:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*index), INDEX_TYPES)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0), *columns], [id_col, "bundle", "frame", "at", "length"]
+                    )
         finally:
             if bundle is not None:
                 bundle.close()
@@ -241,5 +242,8 @@ def read_bundles(index: DataFrame, id_col: str = "page_id", with_payload: bool =
             for part in table.combine_chunks().to_batches():
                 yield pa.RecordBatch.from_arrays([batch.column(0), *part.columns], [id_col, *columns])
 
-    ordered = rows.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "at")
+    # The index is small but the records are not, so their size decides on the number of tasks.
+    size = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(1, -(-size // READ_BYTES))
+    ordered = rows.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "at")
     return ordered.mapInArrow(read, schema).withColumn("refers_to", F.col("refers_to").cast(id_type))
