@@ -28,23 +28,22 @@ REMEMBERED = 100_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities per language: ``words[w]`` and ``grams[g]`` are vectors over ``languages``."""
+    """Log frequencies: a row of ``word_scores`` and ``gram_scores`` per item, a column per language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: list[str]
+    word_scores: np.ndarray
+    grams: dict[str, int]
+    gram_scores: np.ndarray
 
     def score_unseen(self, word: str) -> np.ndarray:
         """Mean score of the word's longest known n-grams; zeros if none is known."""
         marked = f"<{word}>"
         for n in range(min(LONGEST_GRAM, len(marked)), 0, -1):
-            known = [
-                self.grams[g]
-                for i in range(len(marked) - n + 1)
-                if (g := marked[i : i + n]) in self.grams
-            ]
+            pieces = (marked[i : i + n] for i in range(len(marked) - n + 1))
+            known = [self.grams[g] for g in pieces if g in self.grams]
             if known:
-                return np.mean(known, axis=0)
+                return self.gram_scores[known].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
@@ -55,8 +54,7 @@ class _WordScores(dict):
         super().__init__((w, i) for i, w in enumerate(model.words))
         self.model, self.known = model, len(model.words)
         self.matrix = np.zeros((self.known + REMEMBERED, len(model.languages)))
-        if model.words:
-            self.matrix[: self.known] = np.stack(list(model.words.values()))
+        self.matrix[: self.known] = model.word_scores
 
     def __missing__(self, word: str) -> int:
         row = len(self)
@@ -74,22 +72,22 @@ class _WordScores(dict):
             self.matrix = self.matrix[: self.known + REMEMBERED].copy()
 
 
-def _frequencies(counts: DataFrame, most: int, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies per language of the ``most`` frequent items of (item, lang, n)."""
+def _frequencies(counts: DataFrame, most: int, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The ``most`` frequent items of (item, lang, n) and their smoothed log frequencies per language."""
+    by_language = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
+    row = [F.coalesce(F.element_at("by_lang", F.lit(lang)), F.lit(0)).cast("double") for lang in languages]
     top = (
         counts.groupBy("item")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by_lang"))
+        .agg(F.sum("n").alias("total"), by_language.alias("by_lang"))
         .orderBy(F.desc("total"), "item")
         .limit(most)
-        .collect()
+        .select("item", F.array(*row).alias("n"))
+        .toArrow()
     )
-    column = {lang: i for i, lang in enumerate(languages)}
-    table = np.full((len(top), len(languages)), 0.1)
-    for row, item in enumerate(top):
-        for lang, n in item["by_lang"]:
-            table[row, column[lang]] += n
-    scores = np.log(table / table.sum(axis=0)) if top else table
-    return {item["item"]: scores[row] for row, item in enumerate(top)}
+    if not top.num_rows:
+        return [], np.zeros((0, len(languages)))
+    table = top["n"].combine_chunks().flatten().to_numpy().reshape(top.num_rows, -1) + 0.1
+    return top["item"].to_pylist(), np.log(table / table.sum(axis=0))
 
 
 def train(
@@ -122,7 +120,9 @@ def train(
     )
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
     marked = F.concat(F.lit("<"), "item", F.lit(">"))
-    grams: dict[str, np.ndarray] = {}
+    if not languages:
+        return LanguageModel([], [], np.zeros((0, 0)), {}, np.zeros((0, 0)))
+    grams, scores = [], []
     for size in range(1, LONGEST_GRAM + 1):
         starts = F.sequence(F.lit(1), F.length(marked) - size + 1)
         pieces = F.transform(starts, lambda i, n=size: F.substring(marked, i, F.lit(n)))
@@ -132,8 +132,11 @@ def train(
             .groupBy("item", "lang")
             .agg(F.sum("n").alias("n"))
         )
-        grams |= _frequencies(counts, max_grams, languages)
-    return LanguageModel(languages, _frequencies(words, max_words, languages), grams)
+        items, table = _frequencies(counts, max_grams, languages)
+        grams += items
+        scores.append(table)
+    rows = {gram: row for row, gram in enumerate(grams)}
+    return LanguageModel(languages, *_frequencies(words, max_words, languages), rows, np.concatenate(scores))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -162,7 +165,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                 scores.forget()
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    answer = predict(F.col(text_col))
+    # Marked so that a filter on the result does not make Spark predict twice.
+    answer = predict.asNondeterministic()(F.col(text_col))
     return docs.withColumn("_answer", answer).withColumns(
         {"lang_pred": F.col("_answer.lang_pred"), "score": F.col("_answer.score")}
     ).drop("_answer")

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.exact_dedup import choose_survivors
-from millrace.llm.words import hash_words, inside, mix, text_buffer, windows, word_bounds
+from millrace.llm.words import hash_words, inside, mix, row_slices, text_buffer, windows, word_bounds
 from millrace.operators.graph import link_components
-from millrace.session import ensure_checkpoint_dir, scratch_dir
+from millrace.session import ensure_checkpoint_dir
 
 SHINGLE, SLOTS = 5, 128
 #: Bands are random choices of slots.  At similarity 0.8 a pair misses all of them about once in 20,000.
@@ -35,8 +35,6 @@ BANDS, BAND_SLOTS = 48, 7
 _CHOICES = np.stack([np.random.default_rng(i).choice(SLOTS, BAND_SLOTS, replace=False) for i in range(BANDS)])
 #: Documents and shingles that one block of a family holds on average at most.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 500_000
-#: Words that are sketched at a time.
-CHUNK_WORDS = 1 << 20
 
 
 def signatures(row: np.ndarray, shingle: np.ndarray, count: np.ndarray, rows: int) -> np.ndarray:
@@ -97,16 +95,12 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_buffer(batch.column("text"))
-            starts, _, rows = word_bounds(data, offsets)
-            words = hash_words(data, starts)
-            first = 0
-            while first < len(batch):
-                last = max(first + 1, int(np.searchsorted(rows, rows[first] + CHUNK_WORDS, side="right")) - 1)
-                yield part(batch.slice(first, last - first), words[rows[first] : rows[last]], rows[first : last + 1] - rows[first])
-                first = last
-
-    def part(batch: pa.RecordBatch, words: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+            yield from map(part, row_slices(batch, "text"))
+
+    def part(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = text_buffer(batch.column("text"))
+        starts, _, offsets = word_bounds(data, offsets)
+        words = hash_words(data, starts)
         n = len(batch)
         places = np.flatnonzero(inside(offsets, SHINGLE, len(words) - SHINGLE + 1)) if len(words) >= SHINGLE else np.zeros(0, np.int64)
         row = np.searchsorted(offsets, places, side="right") - 1
@@ -203,13 +197,9 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``class_id`` (the smallest id of the class), ``class_size`` and ``kept``,
     true for exactly one row of each class.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
-    path = scratch_dir(spark, "near-dedup")
-    sketch(docs, id_col, text_col).write.parquet(path)
-    sketches = spark.read.parquet(path)
-
+    sketches = sketch(docs, id_col, text_col).checkpoint()
     copies = choose_survivors(sketches, "id", "digest").checkpoint()
     firsts = copies.where(F.col("kept") & F.col("id").isNotNull()).select("id")
     keys = sketches.select("id", F.explode("bands").alias("key"))

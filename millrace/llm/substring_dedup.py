@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.words import hash_words, inside, text_buffer, windows, word_bounds
+from millrace.llm.words import hash_words, inside, row_slices, text_buffer, windows, word_bounds
 
 #: Words whose phrases are compared inside a task before the rest is sent.
 CHUNK_WORDS = 1 << 20
@@ -120,7 +120,7 @@ def find_factors(docs: DataFrame, blocks: int, window: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, np.ndarray]] = []
         words = 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in row_slices(whole, "_text")):
             data, offsets = text_buffer(batch.column("_text"))
             starts, _, rows = word_bounds(data, offsets)
             hashes = hash_words(data, starts)

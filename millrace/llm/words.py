@@ -7,6 +7,8 @@ so that memory follows the number of words and not the length of a text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -46,6 +48,17 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def row_slices(batch: pa.RecordBatch, text_col: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``most`` bytes of text each, or one longer row."""
+    _, offsets = text_buffer(batch.column(text_col))
+    first = 0
+    while first < len(batch):
+        last = int(np.searchsorted(offsets, offsets[first] + most, side="right")) - 1
+        last = min(max(last, first + 1), len(batch))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the n + 1 word offsets of the rows."""
     word = ~_SPACE[data]
