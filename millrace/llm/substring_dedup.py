@@ -102,7 +102,9 @@ def _repeats(hashes: np.ndarray, columns: dict[str, np.ndarray]) -> tuple[np.nda
         return rows, rows
     new = np.r_[True, hashes[rows][1:] != hashes[rows][:-1]]
     first = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    return rows[~new], first[~new]
+    # A row that is in the table twice stands at one place.
+    later = np.any([columns[name][rows] != columns[name][first] for name, _ in PLACE], axis=0)
+    return rows[later], first[later]
 
 
 def _pointers(columns: dict[str, np.ndarray], rows: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
