@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape: date, 'T', time, optional 1-6 digit fraction, then Z or +-HH:MM.
 ISO_TS_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})$"
+    r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})\z"
 )
 
 

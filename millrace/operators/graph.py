@@ -73,15 +73,15 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iterations: int = 200,
-    checkpoint_every: int = 1,
+    tolerance: float = 1e-5,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
     ``edges`` holds ``(src, dst, w)``.  Mass of nodes without out-edges is
-    spread evenly over all nodes.  Iterates until the total absolute change
-    falls below ``tol``.  Returns ``(node, pagerank)``.
+    spread evenly over all nodes.  Iterates until no rank changes by more
+    than ``tolerance`` of itself, whatever the number of nodes, and fails if
+    that takes more than ``max_iterations``.  Returns ``(node, pr)``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -92,8 +92,8 @@ def pagerank(
     nodes = nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
     nodes = nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
     n = nodes.count()
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("pr"))
-    for it in range(max_iterations):
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / max(n, 1)).alias("pr"))
+    for _ in range(max_iterations):
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("pr"), F.lit(0.0))).scalar()
         contrib = (
             ranks.join(norm, ranks["node"] == norm["src"])
@@ -113,10 +113,9 @@ def pagerank(
                 ).alias("pr"),
             )
         )
-        if (it + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("pr") - F.col("old")))).first()[0]
+        new = new.checkpoint()
+        change = new.agg(F.max(F.abs(F.col("pr") / F.col("old") - 1))).first()[0]
         ranks = new.select("node", "has_out", "pr")
-        if delta < tol:
-            break
-    return ranks.select("node", "pr")
+        if change is None or change < tolerance:
+            return ranks.select("node", "pr")
+    raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")

@@ -94,3 +94,67 @@ def os_share_by_day_job(spark: SparkSession, tables: str) -> DataFrame:
     return shares.select(
         "day", "os_name", "requests", "share", (F.sum("share").over(w) / span).alias("share_7d")
     )
+
+
+FUNNEL = ["/search", "/item", "/cart", "/checkout"]
+
+CHECKOUT_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT user_id, ts, split_part(url_path, '?', 1) AS page FROM access_log WHERE user_id IS NOT NULL),
+a AS (SELECT user_id, min(ts) AS t FROM e WHERE page = '/search' GROUP BY 1),
+b AS (SELECT e.user_id, min(ts) AS t FROM e JOIN a USING (user_id) WHERE page = '/item' AND ts > t GROUP BY 1),
+c AS (SELECT e.user_id, min(ts) AS t FROM e JOIN b USING (user_id) WHERE page = '/cart' AND ts > t GROUP BY 1),
+d AS (SELECT e.user_id, min(ts) AS t FROM e JOIN c USING (user_id) WHERE page = '/checkout' AND ts > t GROUP BY 1),
+n AS (SELECT 1 AS step, '/search' AS page, count(*) AS users FROM a UNION ALL
+      SELECT 2, '/item', count(*) FROM b UNION ALL SELECT 3, '/cart', count(*) FROM c UNION ALL
+      SELECT 4, '/checkout', count(*) FROM d)
+SELECT step, page, users, users::DOUBLE / nullif(lag(users) OVER (ORDER BY step), 0) AS share_of_previous FROM n
+"""
+
+
+def checkout_funnel_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How many users get from each step of a purchase to the next, in this order.
+
+    Each step is one aggregate per user over the requests after the step
+    before, so the requests of a busy user are reduced before they meet.
+    """
+    page = F.substring_index("url_path", "?", 1)
+    log = read_table(spark, tables, "access_log").where(F.col("user_id").isNotNull())
+    log = log.select("user_id", "ts", page.alias("page")).where(F.col("page").isin(FUNNEL))
+    reached, steps = None, None
+    for step, name in enumerate(FUNNEL, 1):
+        rows = log.where(F.col("page") == name)
+        if reached is not None:
+            rows = rows.join(reached, "user_id").where(F.col("ts") > F.col("since"))
+        reached = rows.groupBy("user_id").agg(F.min("ts").alias("since"))
+        users = reached.agg(F.count(F.lit(1)).alias("users"))
+        users = users.select(F.lit(step).alias("step"), F.lit(name).alias("page"), "users")
+        steps = users if steps is None else steps.unionByName(users)
+    before = F.lag("users").over(Window.orderBy("step"))
+    return steps.withColumn("share_of_previous", F.try_divide(F.col("users").cast("double"), before))
+
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, ts::DATE AS day FROM access_log WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY 1),
+n AS (SELECT first_day, (day - first_day)::INT AS days_after, count(*) AS users FROM d JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT first_day, days_after, max(users) FILTER (WHERE days_after = 0) OVER (PARTITION BY first_day) AS cohort,
+       users, users::DOUBLE / max(users) FILTER (WHERE days_after = 0) OVER (PARTITION BY first_day) AS retention
+FROM n
+"""
+
+
+def user_retention_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Of the users first seen on a day, how many are active on each later day."""
+    log = read_table(spark, tables, "access_log").where(F.col("user_id").isNotNull())
+    days = log.select("user_id", F.to_date("ts").alias("day")).distinct()
+    first = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    active = (
+        days.join(first, "user_id")
+        .groupBy("first_day", F.date_diff("day", "first_day").alias("days_after"))
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    # Everyone is active on their first day, so day 0 gives the size of the cohort.
+    cohort = F.max(F.when(F.col("days_after") == 0, F.col("users"))).over(Window.partitionBy("first_day"))
+    return active.select(
+        "first_day", "days_after", cohort.alias("cohort"), "users", (F.col("users") / cohort).alias("retention")
+    )

@@ -30,7 +30,14 @@ from millrace.operators.relational import (
     top_k,
 )
 from millrace.operators.ranking import rank_by_histogram
-from millrace.sources.logs import bad_buys, bad_clicks, valid_buys, valid_clicks
+from millrace.sources.logs import (
+    BUY_RAW_SCHEMA,
+    CLICK_RAW_SCHEMA,
+    bad_buys,
+    bad_clicks,
+    valid_buys,
+    valid_clicks,
+)
 from millrace.sources.tables import read_table
 
 # DuckDB statements of the usable rows of each log, shared by the SQL below.
@@ -65,12 +72,12 @@ def _with(**ctes: str) -> str:
 
 def clicks(spark: SparkSession, tables: str) -> DataFrame:
     """Usable click rows of the ``click_log`` table."""
-    return valid_clicks(read_table(spark, tables, "click_log"))
+    return valid_clicks(read_table(spark, tables, "click_log", CLICK_RAW_SCHEMA))
 
 
 def buys(spark: SparkSession, tables: str) -> DataFrame:
     """Usable purchase rows of the ``buy_log`` table, with ``amount``."""
-    return valid_buys(read_table(spark, tables, "buy_log"))
+    return valid_buys(read_table(spark, tables, "buy_log", BUY_RAW_SCHEMA))
 
 
 # ---------------------------------------------------------------- ingest
@@ -83,9 +90,20 @@ def ingest_click_log_job(spark: SparkSession, tables: str) -> DataFrame:
     return clicks(spark, tables)
 
 
+CLICK_LOG_QUARANTINE_SQL = r"""
+WITH c AS (SELECT *, item_id IS NULL AS no_item,
+    NOT coalesce(regexp_full_match(ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+      AND substr(ts, 12, 2) <= '23' AND substr(ts, 15, 2) <= '59' AND substr(ts, 18, 2) <= '59'
+      AND try_cast(substr(ts, 1, 10) AS DATE) IS NOT NULL, false) AS bad_time FROM click_log)
+SELECT session_id, ts, item_id, category,
+       CASE WHEN bad_time AND no_item THEN 'bad_ts, null_item' WHEN bad_time THEN 'bad_ts' ELSE 'null_item' END AS reason
+FROM c WHERE bad_time OR no_item
+"""
+
+
 def ingest_click_log_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     """Click rows set aside by ingest, with their original fields and reason."""
-    return bad_clicks(read_table(spark, tables, "click_log"))
+    return bad_clicks(read_table(spark, tables, "click_log", CLICK_RAW_SCHEMA))
 
 
 INGEST_BUY_LOG_SQL = (
@@ -100,7 +118,7 @@ def ingest_buy_log_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def ingest_buy_log_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     """Purchase rows set aside by ingest, with their original fields and reason."""
-    return bad_buys(read_table(spark, tables, "buy_log"))
+    return bad_buys(read_table(spark, tables, "buy_log", BUY_RAW_SCHEMA))
 
 
 # ---------------------------------------------------------------- revenue

@@ -15,7 +15,8 @@ from millrace.functions.text import STOP_WORDS, kept_tokens
 from millrace.operators.relational import best_per_group, ranked_top_k, top_k_per_group
 from millrace.operators.text import word_count
 from millrace.plans.text_jobs import UNICODE_SPACE_SQL
-from millrace.sources.collections import dedupe_products, distinct_reviews
+from millrace.session import ensure_checkpoint_dir
+from millrace.sources.collections import PRODUCT_SCHEMA, REVIEW_SCHEMA, dedupe_products, distinct_reviews
 from millrace.sources.tables import read_table
 
 _STOP_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
@@ -31,12 +32,12 @@ STARS = [1.0, 2.0, 3.0, 4.0, 5.0]
 
 def reviews(spark: SparkSession, tables: str) -> DataFrame:
     """The raw review rows."""
-    return read_table(spark, tables, "reviews")
+    return read_table(spark, tables, "reviews", REVIEW_SCHEMA)
 
 
 def products(spark: SparkSession, tables: str) -> DataFrame:
     """The raw catalogue rows (a repeated product repeats its whole row)."""
-    return read_table(spark, tables, "products")
+    return read_table(spark, tables, "products", PRODUCT_SCHEMA)
 
 
 def review_stats(review_rows: DataFrame) -> DataFrame:
@@ -499,11 +500,15 @@ def tfidf_top_terms_per_product_job(
     """For each product with at least ``min_reviews`` reviews, the ``k`` terms
     of its reviews with the highest tf-idf (all products as the collection)."""
     r = reviews(spark, tables)
+    # Texts are split into words once; everything else follows from the stored counts.
+    ensure_checkpoint_dir(spark)
     counts = word_count(r.select("asin", F.col("review_text").alias("text")), "text", "unicode", ["asin"])
-    n_docs = r.agg(F.count_distinct("asin")).scalar()
+    counts = counts.checkpoint()
+    per_product = r.groupBy("asin").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    n_docs = per_product.agg(F.count(F.lit(1))).scalar()
     totals = counts.groupBy("asin").agg(F.sum("cnt").alias("total"))
     doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    big = r.groupBy("asin").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_reviews)
+    big = per_product.where(F.col("n") >= min_reviews)
     scored = (
         counts.join(big.select("asin"), "asin", "left_semi")
         .join(totals, "asin")
@@ -557,7 +562,7 @@ NEAR_DUPLICATE_REVIEWS_SQL = f"""
 WITH d AS (SELECT DISTINCT reviewer_id, asin, unix_review_time,
                   list_distinct({REVIEW_TOKENS_SQL_EXPR}) AS toks FROM (SELECT DISTINCT * FROM reviews)),
 q AS (SELECT reviewer_id, asin, unix_review_time, min(toks) AS toks FROM d
-      GROUP BY 1, 2, 3 HAVING len(min(toks)) >= 10)
+      WHERE len(toks) >= 10 GROUP BY 1, 2, 3)
 SELECT a.reviewer_id AS reviewer_a, a.asin AS asin_a, a.unix_review_time AS time_a,
        b.reviewer_id AS reviewer_b, b.asin AS asin_b, b.unix_review_time AS time_b,
        len(list_intersect(a.toks, b.toks))::DOUBLE / len(list_distinct(list_concat(a.toks, b.toks))) AS jaccard
@@ -582,8 +587,19 @@ def near_duplicate_reviews_job(spark: SparkSession, tables: str, min_tokens: int
         F.struct("reviewer_id", "asin", "unix_review_time").alias("id"),
         F.array_sort(F.array_distinct(kept_tokens("review_text", "unicode"))).alias("toks"),
     )
-    sets = keyed.groupBy("id").agg(F.min("toks").alias("toks")).where(F.size("toks") >= min_tokens)
-    pairs = jaccard_pairs(sets)
+    sets = keyed.where(F.size("toks") >= min_tokens).groupBy("id").agg(F.min("toks").alias("toks"))
+    # Equal token sets are compared once; the pairs are then spelt out for their reviews.
+    sets = sets.withColumn("set", F.sha2(F.array_join("toks", " "), 256))
+    ensure_checkpoint_dir(spark)
+    members = sets.select("set", "id").checkpoint()
+    similar = jaccard_pairs(sets.select(F.col("set").alias("id"), "toks").dropDuplicates(["id"]))
+    first, second = (members.select(F.col("set").alias(f"set{x}"), F.col("id").alias(f"id{x}")) for x in "ab")
+    across = similar.select(F.col("ida").alias("seta"), F.col("idb").alias("setb"), "jaccard")
+    across = across.join(first, "seta").join(second, "setb").select(
+        F.least("ida", "idb").alias("ida"), F.greatest("ida", "idb").alias("idb"), "jaccard"
+    )
+    within = first.join(second, (F.col("seta") == F.col("setb")) & (F.col("ida") < F.col("idb")))
+    pairs = across.unionByName(within.select("ida", "idb", F.lit(1.0).alias("jaccard")))
     return pairs.select(
         F.col("ida.reviewer_id").alias("reviewer_a"),
         F.col("ida.asin").alias("asin_a"),
@@ -593,3 +609,37 @@ def near_duplicate_reviews_job(spark: SparkSession, tables: str, min_tokens: int
         F.col("idb.unix_review_time").alias("time_b"),
         "jaccard",
     )
+
+
+REVIEW_FACTS_SQL = """
+SELECT reviewer_id, r.asin, CAST(make_timestamp(unix_review_time * 1000000) AS DATE) AS review_date, overall,
+       helpful[1] AS helpful_yes, helpful[2] AS helpful_total, summary, review_text,
+       p.asin IS NOT NULL AS in_catalogue, title, brand, price, categories
+FROM (SELECT DISTINCT * FROM reviews) r
+LEFT JOIN (SELECT DISTINCT ON (asin) * FROM products) p ON r.asin = p.asin
+"""
+
+
+def review_facts(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """One flat row per distinct review with its product's catalogue data.
+
+    Reviews of products that the catalogue lacks stay, marked by ``in_catalogue``.
+    """
+    catalogue = dedupe_products(products).select(
+        "asin", F.lit(True).alias("found"), "title", "brand", "price", "categories"
+    )
+    return distinct_reviews(reviews).join(catalogue, "asin", "left").select(
+        "reviewer_id",
+        "asin",
+        "review_date",
+        "overall",
+        F.get("helpful", F.lit(0)).alias("helpful_yes"),
+        F.get("helpful", F.lit(1)).alias("helpful_total"),
+        "summary",
+        "review_text",
+        F.coalesce("found", F.lit(False)).alias("in_catalogue"),
+        "title",
+        "brand",
+        "price",
+        "categories",
+    )

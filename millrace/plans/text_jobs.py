@@ -8,6 +8,8 @@ the two.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,7 +157,7 @@ def corpus_stats_job(spark: SparkSession, tables: str) -> DataFrame:
     per_line = lines.select(
         "corpus",
         "path",
-        F.col("text").rlike("^[ \\t\\n\\r\\f\\x0b]*$").alias("blank"),
+        F.col("text").rlike("^[ \\t\\n\\r\\f\\x0b]*\\z").alias("blank"),
         F.size(raw).alias("raw"),
         F.size(nonempty).alias("nonempty"),
         F.size(kept_tokens("text", "ascii")).alias("kept"),
@@ -214,21 +216,21 @@ def approx_vocabulary_size_job(spark: SparkSession, tables: str, rsd: float = 0.
     )
 
 
-def approx_heavy_hitter_words_job(
-    spark: SparkSession, tables: str, share: float = 0.001, counters: int = 4000
-) -> DataFrame:
+def approx_heavy_hitter_words_job(spark: SparkSession, tables: str, share: float = 0.001) -> DataFrame:
     """Words making up at least ``share`` of all kept tokens, with estimated
     counts, from one bounded-memory pass.
 
-    With ``counters`` = 4/``share`` Misra-Gries counters every estimate is
-    low by at most ``share / 4`` of the tokens, so reporting the words whose
-    estimate reaches ``0.75 * share`` returns every word at ``share`` or
-    above and none below ``share / 2``.
+    An estimate is never below the true count and exceeds it by at most
+    3.5 / ``tracked`` of all tokens, a quarter of ``share``.  So every word at
+    ``share`` or above is reported and none below three quarters of it.
     """
-    from millrace.operators.sketches import frequent_items
-
+    tracked = math.ceil(14 / share)
     words = T.kept_words(_lines(spark, tables).select("text"))
-    est, total = frequent_items(words, "word", counters)
-    return est.where(F.col("est") >= total * (0.75 * share)).select(
-        F.col("item").alias("word"), F.col("est").cast("long").alias("est_cnt")
+    top = words.agg(
+        F.expr(f"approx_top_k(word, {math.ceil(2 / share)}, {tracked})").alias("top"),
+        F.count("word").alias("total"),
+    )
+    found = top.select("total", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") >= F.col("total") * share).select(
+        F.col("t.item").alias("word"), F.col("t.count").alias("est_cnt")
     )

@@ -11,6 +11,8 @@ headerless, unquoted comma-separated files (``read_clicks``/``read_buys``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,11 +55,8 @@ def read_buys(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFra
 
 
 def _reason(checks: list[tuple[Column, str]]) -> Column:
-    """The first failing check's name, or null when every check passes."""
-    expr = None
-    for ok, name in reversed(checks):
-        expr = F.when(~ok, F.lit(name)) if expr is None else F.when(~ok, F.lit(name)).otherwise(expr)
-    return expr
+    """The names of all failing checks, or null when every check passes."""
+    return F.nullif(F.concat_ws(", ", *(F.when(~ok, F.lit(name)) for ok, name in checks)), F.lit(""))
 
 
 def _with_click_checks(raw: DataFrame) -> DataFrame:
@@ -86,15 +85,16 @@ def _with_buy_checks(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("_reason", reason)
 
 
-def valid_clicks(raw: DataFrame) -> DataFrame:
+def valid_clicks(raw: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Usable click rows, typed: ``session_id, ts TIMESTAMP_NTZ, item_id, category``.
 
     Repeated rows are kept.  ``ts`` is the wall-clock time as written.
+    Columns of ``raw`` named in ``more`` follow unchanged.
     """
     return (
         _with_click_checks(raw)
         .where(F.col("_reason").isNull())
-        .select("session_id", F.col("_ts").alias("ts"), "item_id", "category")
+        .select("session_id", F.col("_ts").alias("ts"), "item_id", "category", *more)
     )
 
 
@@ -107,8 +107,9 @@ def bad_clicks(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_buys(raw: DataFrame) -> DataFrame:
-    """Usable purchase rows, typed, with ``amount = price * quantity`` (64-bit)."""
+def valid_buys(raw: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Usable purchase rows, typed, with ``amount = price * quantity`` (64-bit)
+    and the columns of ``raw`` named in ``more``."""
     return (
         _with_buy_checks(raw)
         .where(F.col("_reason").isNull())
@@ -119,6 +120,7 @@ def valid_buys(raw: DataFrame) -> DataFrame:
             "price",
             "quantity",
             (F.col("price").cast("long") * F.col("quantity").cast("long")).alias("amount"),
+            *more,
         )
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,25 +13,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The URI scheme picks the file system (local, HDFS, S3, ...).
     """
-    return spark.read.text(path)
+    return spark.read.text(path).withColumnRenamed("value", "text")
 
 
-def relative_key(file_path, root: str):
-    """Object key of a file: its URL-decoded path relative to ``root``.
+def relative_key(file_path: Column, root: str, encoded: bool = True) -> Column:
+    """Object key of a file: its path relative to ``root``.
 
-    Spark reports file paths URL-encoded; a literal ``+`` is protected before
-    decoding so that it is not read as a space.
+    ``root`` may leave out the scheme and host that Spark puts before every
+    path, on any file system.  ``_metadata.file_path`` is URL-encoded, where a
+    literal ``+`` must not be read as a space; the ``path`` of binary files is
+    not (``encoded=False``).
     """
-    decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B"))
-    prefix = root.rstrip("/") + "/"
-    return F.regexp_replace(decoded, r"^(file:)?(//)?" + _escape(prefix), "")
-
-
-def _escape(s: str) -> str:
-    out = []
-    for ch in s:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)
+    decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B")) if encoded else file_path
+    folder = re.sub(r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", "", root, flags=re.IGNORECASE).rstrip("/") + "/"
+    local = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.when(F.startswith(local, F.lit(folder)), F.substr(local, F.lit(len(folder) + 1))).otherwise(local)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -15,15 +15,19 @@ Two kinds of sinks are used:
   so a replayed batch replaces its own output; readers fold the deltas
   (latest version per key wins), which is a distributed aggregation.
 
-No lateness bound drops a row: where a watermark is needed it is a
-parameter that defaults to far more than any delay in the logs.
+No query has a lateness bound, because one row with a time in the far future
+would make every later row late.  State that only grows is kept in tables
+where it can be, and summed up on reading.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+import pyarrow.fs as pafs
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -35,8 +39,6 @@ from millrace.plans.upload_jobs import DELETE_EVENT, body_text
 from millrace.sources.logs import valid_buys, valid_clicks
 from millrace.sources.sinks import write_delimited
 
-NO_DROP_LATENESS = "36500 days"
-
 
 def read_stream(
     spark: SparkSession,
@@ -97,7 +99,9 @@ def _delta_writer(path: str, build):
 def _read_deltas(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", batch long")
 
 
@@ -191,43 +195,28 @@ def start_dedupe_clicks(
 
 
 def start_hourly_click_windows(
-    stream: DataFrame,
-    sink: str,
-    checkpoint: str,
-    lateness: str = NO_DROP_LATENESS,
-    available_now: bool = True,
-    wait: bool = True,
+    stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, wait: bool = True
 ) -> StreamingQuery:
-    """Clicks per (one-hour event-time window, session), updated as rows
-    arrive; each micro-batch appends the updated counts as a delta."""
-    clicks = valid_clicks(stream).withColumn("_event", event_instant("ts"))
-    per = (
-        clicks.withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 hour").alias("w"), "session_id")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-    )
+    """Clicks per (one-hour event-time window, session) of every micro-batch.
 
-    def build(b: DataFrame, _batch_id: int) -> DataFrame:
-        return b.select(F.col("w.start").alias("w_start"), "session_id", "clicks")
+    Counts of different batches add up, so no state is kept and a row counts
+    however late it is.
+    """
+    clicks = valid_clicks(stream).select("session_id", event_instant("ts").alias("event"))
 
-    q = (
-        _writer(per, checkpoint, available_now)
-        .outputMode("update")
-        .foreachBatch(_delta_writer(sink, build))
-        .start()
-    )
+    def build(batch: DataFrame, _batch_id: int) -> DataFrame:
+        counts = batch.groupBy(F.window("event", "1 hour").alias("w"), "session_id").count()
+        return counts.select(F.col("w.start").alias("w_start"), "session_id", F.col("count").alias("clicks"))
+
+    q = _writer(clicks, checkpoint, available_now).foreachBatch(_delta_writer(sink, build)).start()
     return _run(q, wait)
 
 
 def read_hourly_click_windows(spark: SparkSession, sink: str) -> DataFrame:
-    """Finished windows: clicks and distinct sessions per hour window.
-
-    A (window, session) count only grows, so its latest value is its
-    maximum over the deltas.
-    """
+    """Clicks and distinct sessions per hour window over all batches so far."""
     deltas = _read_deltas(spark, sink, "w_start timestamp, session_id long, clicks long")
-    latest = deltas.groupBy("w_start", "session_id").agg(F.max("clicks").alias("clicks"))
-    per_window = latest.groupBy("w_start").agg(
+    per_session = deltas.groupBy("w_start", "session_id").agg(F.sum("clicks").alias("clicks"))
+    per_window = per_session.groupBy("w_start").agg(
         F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("sessions")
     )
     start = wall_clock_of(F.col("w_start"))
@@ -239,6 +228,72 @@ def read_hourly_click_windows(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ arriving files
+
+
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files without content below ``folder``, which Spark's file sources leave out."""
+    fs, place = pafs.FileSystem.from_uri(folder)
+    found = fs.get_file_info(pafs.FileSelector(place, recursive=True))
+    rows = [(f.path, f.mtime, 0, b"") for f in found if f.is_file and f.size == 0]
+    return spark.createDataFrame(rows, _FILES)
+
+
+def start_clean_files(
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    rejected: str,
+    checkpoint: str,
+    key: Column,
+    version: Column,
+    max_files_per_trigger: int = 1000,
+    available_now: bool = True,
+    wait: bool = True,
+) -> StreamingQuery:
+    """Clean each text file as it lands in ``folder`` or below it, and keep
+    its latest text under its key.
+
+    ``key`` and ``version`` are computed from the columns ``path``,
+    ``modificationTime`` and ``length``; of several files for one key the
+    highest version counts.  A file that is not valid UTF-8 changes no stored
+    text and is reported under ``rejected``.  ``folder`` is an absolute path
+    or a URI.
+    """
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(_FILES)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(folder)
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Storing an empty file again in a later batch changes nothing.
+        whole = batch.unionByName(empty_files(spark, folder))
+        named = whole.select(
+            key.alias("object_key"), version.alias("version"), body_text(F.col("content")).alias("raw")
+        )
+        bad = named.where(F.col("raw").isNull()).select("object_key", "version")
+        bad.write.mode("overwrite").parquet(os.path.join(rejected, f"batch={batch_id}"))
+        text = F.array_join(kept_tokens("raw", "unicode"), " ")
+        good = named.where(F.col("raw").isNotNull()).select("object_key", "version", text.alias("text"))
+        newest = good.groupBy("object_key").agg(F.max(F.struct("version", "text")).alias("v"))
+        newest = newest.select("object_key", "v.version", "v.text")
+        newest.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
+
+    return _run(_writer(files, checkpoint, available_now).foreachBatch(handle).start(), wait)
+
+
+def read_clean_files(spark: SparkSession, store: str) -> DataFrame:
+    """The stored text of each key, from its newest readable file."""
+    newest = spark.read.parquet(store).groupBy("object_key").agg(F.max(F.struct("version", "text")).alias("v"))
+    return newest.select("object_key", "v.text")
+
+
 # ------------------------------------------------------------ uploaded objects
 
 
@@ -357,7 +412,6 @@ def start_buy_click_attribution(
     buys_stream: DataFrame,
     sink: str,
     checkpoint: str,
-    lateness: str = NO_DROP_LATENESS,
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
@@ -365,51 +419,44 @@ def start_buy_click_attribution(
     hour before it, as both logs arrive; matched pairs are appended to a
     Parquet table.
 
-    Both sides carry a watermark whose bound drops no row, and the join's
-    time condition lets Spark bound the state it would keep under a tighter
-    bound.
+    An inner join needs no watermark: both logs stay in its state, so a row
+    finds its partners however late it is.
     """
-    c = (
-        valid_clicks(clicks_stream)
-        .select(
-            F.col("session_id").alias("c_session"),
-            F.col("item_id").alias("c_item"),
-            F.col("ts").alias("click_ts"),
-            F.col("category").alias("c_category"),
-        )
-        .withColumn("c_event", event_instant("click_ts"))
-        .withWatermark("c_event", lateness)
-    )
-    b = (
-        valid_buys(buys_stream)
-        .select("session_id", "item_id", F.col("ts").alias("buy_ts"), "price", "quantity")
-        .withColumn("b_event", event_instant("buy_ts"))
-        .withWatermark("b_event", lateness)
+    clicks = valid_clicks(clicks_stream.withColumn("click_text", F.col("ts")), ["click_text"])
+    c = clicks.select(
+        F.col("session_id").alias("c_session"),
+        F.col("item_id").alias("c_item"),
+        F.col("ts").alias("click_ts"),
+        "click_text",
+        F.col("category").alias("c_category"),
+        event_instant("ts").alias("c_event"),
     )
+    buys = valid_buys(buys_stream.withColumn("buy_text", F.col("ts")), ["buy_text"])
+    b = buys.withColumnRenamed("ts", "buy_ts").withColumn("b_event", event_instant("buy_ts"))
     cond = (
         (F.col("c_session") == F.col("session_id"))
         & (F.col("c_item") == F.col("item_id"))
         & (F.col("c_event") >= F.col("b_event") - F.expr("INTERVAL 1 HOUR"))
         & (F.col("c_event") <= F.col("b_event"))
     )
-    pairs = b.join(c, cond, "inner").select(
-        "session_id", "item_id", "buy_ts", "price", "quantity", "click_ts", "c_category"
-    )
+    pairs = b.join(c, cond, "inner").select(*_PURCHASE, "click_ts", "click_text", "c_category")
     q = _writer(pairs, checkpoint, available_now).outputMode("append").format("parquet").option(
         "path", sink
     ).start()
     return _run(q, wait)
 
 
+# Purchase rows are told apart by all their columns, the time as written.
+_PURCHASE = ["session_id", "item_id", "buy_ts", "buy_text", "price", "quantity"]
+
+
 def read_buy_click_attribution(spark: SparkSession, sink: str) -> DataFrame:
     """Per distinct purchase with a matching click: how many distinct click
     rows fell in the hour before it, and the earliest of them."""
-    pairs = spark.read.parquet(sink).select(
-        "session_id", "item_id", "buy_ts", "click_ts", "c_category"
-    ).distinct()
-    return pairs.groupBy("session_id", "item_id", "buy_ts").agg(
+    matched = spark.read.parquet(sink).distinct().groupBy(*_PURCHASE)
+    return matched.agg(
         F.count(F.lit(1)).alias("clicks_before"), F.min("click_ts").alias("first_click")
-    )
+    ).drop("buy_text", "price", "quantity")
 
 
 # ------------------------------------------------------------ session windows
@@ -418,16 +465,12 @@ def read_buy_click_attribution(spark: SparkSession, sink: str) -> DataFrame:
 BURST_GAP_MICROS = 30 * 60 * 1_000_000
 
 _BURST_STATE = "ts array<bigint>, txt array<string>, item array<bigint>, cat array<string>"
-_BURST_OUT = (
-    "session_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, clicks bigint, items bigint"
-)
+_BURST_OUT = "session_id bigint, hour bigint, first bigint, last bigint, clicks bigint, items array<bigint>"
 
 
 def _bursts(key, frames, state):
-    """Fold a session's new clicks into its state and emit all its bursts."""
-    import pandas as pd
-
-    (session_id,) = key
+    """Fold new clicks of a session's hour into its state and emit the hour's bursts."""
+    session_id, hour = key
     parts = [f[["ts", "txt", "item", "cat"]] for f in frames]
     if state.exists:
         ts, txt, item, cat = state.get
@@ -440,16 +483,16 @@ def _bursts(key, frames, state):
     new_burst = rows["ts"].diff().fillna(BURST_GAP_MICROS + 1) > BURST_GAP_MICROS
     rows["burst"] = new_burst.cumsum()
     g = rows.groupby("burst")
-    out = pd.DataFrame(
+    yield pd.DataFrame(
         {
             "session_id": session_id,
-            "burst_start": pd.to_datetime(g["ts"].min().values, unit="us"),
-            "burst_end": pd.to_datetime(g["ts"].max().values, unit="us"),
+            "hour": hour,
+            "first": g["ts"].min().values,
+            "last": g["ts"].max().values,
             "clicks": g.size().values,
-            "items": g["item"].nunique().values,
+            "items": g["item"].unique().map(list).values,
         }
     )
-    yield out
 
 
 def start_session_windows(
@@ -461,12 +504,11 @@ def start_session_windows(
 ) -> StreamingQuery:
     """Bursts of each session's clicks as the log streams in.
 
-    A stateful operator per session keeps the session's distinct click rows
-    (so repeats count once and late rows land in the right burst) and, when
-    the session receives rows, re-emits all of its bursts; each micro-batch
-    appends those as a delta and the reader keeps each session's latest
-    emission.  Sessions are processed in parallel by the state store's
-    partitions.
+    A stateful operator keeps the distinct click rows of each hour of a
+    session (so repeats count once and late rows land in the right burst) and
+    emits the hour's bursts again when it receives rows.  The reader takes the
+    latest emission of each hour and joins bursts that go on into the next, so
+    a busy session is spread over as many groups as it has hours.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     c = stream.withColumn("_ts", wall_clock("ts")).where(
@@ -479,7 +521,8 @@ def start_session_windows(
         F.col("item_id").alias("item"),
         F.col("category").alias("cat"),
     )
-    bursts = rows.groupBy("session_id").applyInPandasWithState(
+    rows = rows.withColumn("hour", F.floor(F.col("ts") / 3_600_000_000))
+    bursts = rows.groupBy("session_id", "hour").applyInPandasWithState(
         _bursts, _BURST_OUT, _BURST_STATE, "update", "NoTimeout"
     )
 
@@ -496,9 +539,21 @@ def start_session_windows(
 
 
 def read_session_windows(spark: SparkSession, sink: str) -> DataFrame:
-    """Final bursts: each session's bursts from its latest emission."""
+    """Final bursts: the latest bursts of each hour, joined across hours."""
     deltas = _read_deltas(spark, sink, _BURST_OUT)
-    last = deltas.groupBy("session_id").agg(F.max("batch").alias("batch"))
-    return deltas.join(last, ["session_id", "batch"]).select(
-        "session_id", "burst_start", "burst_end", "clicks", "items"
+    last = deltas.groupBy("session_id", "hour").agg(F.max("batch").alias("batch"))
+    parts = deltas.join(last, ["session_id", "hour", "batch"])
+    session = Window.partitionBy("session_id").orderBy("first")
+    gap = F.col("first") - F.lag("last").over(session)
+    parts = parts.withColumn("new", F.coalesce((gap > BURST_GAP_MICROS).cast("int"), F.lit(1)))
+    parts = parts.withColumn("burst", F.sum("new").over(session))
+    return (
+        parts.groupBy("session_id", "burst")
+        .agg(
+            wall_clock_of(F.timestamp_micros(F.min("first"))).alias("burst_start"),
+            wall_clock_of(F.timestamp_micros(F.max("last"))).alias("burst_end"),
+            F.sum("clicks").alias("clicks"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("items")))).cast("long").alias("items"),
+        )
+        .drop("burst")
     )

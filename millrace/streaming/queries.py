@@ -11,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import scratch_dir
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, table_path
 from millrace.streaming import jobs as S
 
 
 def _stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    schema = read_table(spark, tables, name).schema
-    return S.read_stream(spark, tables, schema, name_glob=f"{name}.parquet")
+    """Stream a table that is a folder of files, or a single file beside others."""
+    table = read_table(spark, tables, name)
+    path = table_path(tables, name)
+    files = table.inputFiles()
+    if files and all(f.endswith(f"/{name}.parquet") for f in files):
+        return S.read_stream(spark, tables, table.schema, name_glob=f"{name}.parquet")
+    return S.read_stream(spark, path, table.schema)
 
 
 def stream_count_by_os_job(spark: SparkSession, tables: str) -> DataFrame:

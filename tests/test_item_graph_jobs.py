@@ -105,3 +105,24 @@ def test_chunked_transitions_equal_whole_session_order(spark, odd):
     )
     got = J.click_transitions(rows)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_long_chains_are_one_component(spark):
+    from millrace.operators.graph import connected_components
+
+    links = spark.range(300).selectExpr("id as g", "explode(array(id, id + 1)) as i")
+    found = connected_components(links.unionByName(spark.createDataFrame([(999, 1000)], "g long, i long")))
+    assert {(r.component, r.n) for r in found.groupBy("component").count().toDF("component", "n").collect()} == {
+        (0, 301), (1000, 1)
+    }
+
+
+def test_pagerank_reports_that_it_did_not_converge(spark):
+    import pytest
+
+    from millrace.operators.graph import pagerank
+
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 1), (1, 3, 1)], "src long, dst long, w long")
+    with pytest.raises(RuntimeError):
+        pagerank(edges, max_iterations=2)
+    assert abs(sum(r.pr for r in pagerank(edges).collect()) - 1) < 1e-9

@@ -11,7 +11,8 @@ from table_checks import rows_of
 from millrace import cli
 from millrace.plans import access_jobs, clickstream_jobs, text_jobs
 from millrace.sources.logs import read_buys, read_clicks, valid_buys, valid_clicks
-from millrace.sources.text import read_documents, read_lines
+from millrace.sources.logs import bad_clicks, valid_clicks
+from millrace.sources.text import read_documents, read_lines, relative_key
 
 
 def _out() -> str:
@@ -80,7 +81,7 @@ def test_ingest_writes_table_and_quarantine(spark, odd):
     good = spark.read.parquet(f"{out}/clicks").count()
     bad = spark.read.parquet(f"{out}/quarantine")
     assert good + bad.count() == spark.read.parquet(f"{odd}/click_log.parquet").count()
-    assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"bad_ts", "null_item"}
+    assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"bad_ts", "null_item", "bad_ts, null_item"}
 
 
 def test_csv_logs_read_like_tables(spark, sf001):
@@ -106,4 +107,19 @@ def test_documents_and_lines_read_back(spark):
         fh.write("the 123")
     docs = {r.key: r.text for r in read_documents(spark, folder).collect()}
     assert docs == {"a b.txt": "The Cat\nsat", "team a/c+d.txt": "the 123"}
-    assert read_lines(spark, os.path.join(folder, "a b.txt")).count() == 2
+    assert [r.text for r in read_lines(spark, os.path.join(folder, "a b.txt")).collect()] == ["The Cat", "sat"]
+
+
+def test_keys_are_relative_on_any_file_system(spark):
+    paths = [("hdfs://name:8020/data/in/a%20b/c+d.txt",), ("file:///data/in/x.txt",), ("/data/in/y.txt",)]
+    df = spark.createDataFrame(paths, "p string")
+    for root in ("/data/in", "hdfs://name:8020/data/in/"):
+        assert [r.k for r in df.select(relative_key(df.p, root).alias("k")).collect()] == ["a b/c+d.txt", "x.txt", "y.txt"]
+
+
+def test_times_with_a_line_break_are_set_aside(spark):
+    # Made-up log rows; only the first time has the right form.
+    rows = [(1, "2014-04-01T09:00:00Z", 5, "0"), (2, "2014-04-01T09:00:00Z\n", 5, "0"), (3, "x", None, "0")]
+    raw = spark.createDataFrame(rows, "session_id long, ts string, item_id long, category string")
+    assert [r.session_id for r in valid_clicks(raw).collect()] == [1]
+    assert {r.session_id: r.reason for r in bad_clicks(raw).collect()} == {2: "bad_ts", 3: "bad_ts, null_item"}

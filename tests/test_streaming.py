@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from table_checks import rows_of
 
 from millrace.plans import access_jobs, clickstream_jobs, upload_jobs
+from millrace.sources.text import relative_key
 from millrace.streaming import jobs as S
 
 
@@ -127,13 +128,14 @@ def test_stream_buy_click_attribution(spark, sf001):
             f"{run}/sink", f"{run}/checkpoint",
         )
     got = rows_of(S.read_buy_click_attribution(spark, f"{run}/sink"))
+    distinct = {t: f"FROM (SELECT DISTINCT * FROM {t})" for t in ("click_log", "buy_log")}
+    clicks = clickstream_jobs.VALID_CLICKS_SQL.replace("FROM click_log", distinct["click_log"])
+    buys = clickstream_jobs.VALID_BUYS_SQL.replace("FROM buy_log", distinct["buy_log"])
     sql = (
-        "WITH c AS (" + clickstream_jobs.VALID_CLICKS_SQL + "), b AS (" + clickstream_jobs.VALID_BUYS_SQL + "),"
-        " cd AS (SELECT DISTINCT session_id, item_id, ts, category FROM c),"
-        " bd AS (SELECT DISTINCT session_id, item_id, ts FROM b)"
-        " SELECT bd.session_id, bd.item_id, bd.ts, count(*)::BIGINT, min(cd.ts) FROM bd JOIN cd"
-        " ON bd.session_id = cd.session_id AND bd.item_id = cd.item_id"
-        " AND cd.ts BETWEEN bd.ts - INTERVAL 1 HOUR AND bd.ts GROUP BY 1, 2, 3"
+        f"WITH c AS ({clicks}), b AS (SELECT *, row_number() OVER () AS row FROM ({buys}))"
+        " SELECT b.session_id, b.item_id, b.ts, count(*)::BIGINT, min(c.ts) FROM b JOIN c"
+        " ON b.session_id = c.session_id AND b.item_id = c.item_id"
+        " AND c.ts BETWEEN b.ts - INTERVAL 1 HOUR AND b.ts GROUP BY b.row, b.session_id, b.item_id, b.ts"
     )
     assert got == sql_rows(sf001, sql)
 
@@ -156,3 +158,62 @@ def test_stream_session_windows(spark, odd):
         F.min("t"), F.max("t"), F.count(F.lit(1)), F.count_distinct("item_id")
     ).drop("burst")
     assert got == rows_of(want)
+
+
+def test_tables_in_folders_stream_like_single_files(spark, odd, tmp_path):
+    from millrace.streaming import queries as Q
+
+    jobs = {
+        "access_log": [Q.stream_count_by_os_job],
+        "buy_log": [Q.stream_revenue_by_hour_job, Q.stream_buy_click_attribution_job],
+        "click_log": [
+            Q.stream_top_clicked_items_job, Q.stream_dedupe_clicks_job, Q.stream_hourly_click_windows_job,
+            Q.stream_session_windows_job,
+        ],
+        "inbox_objects": [Q.stream_clean_documents_job, Q.stream_upload_word_counts_job],
+    }
+    for table in jobs:
+        spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for job in [job for several in jobs.values() for job in several]:
+        found = rows_of(job(spark, str(tmp_path)))
+        assert found and found == rows_of(job(spark, odd)), job.__name__
+
+
+def test_a_time_in_the_far_future_makes_no_row_late(spark, tmp_path):
+    # Made-up click and purchase rows; the first batch holds a time in the year 2999.
+    times = ["2999-01-01T00:00:00Z", "2014-04-01T10:00:00Z", "2014-04-02T10:00:00Z"]
+    clicks, buys = tmp_path / "clicks", tmp_path / "buys"
+    run = str(tmp_path / "run")
+    for number, time in enumerate(times):
+        spark.createDataFrame([(number, time, 7, "0")], "session_id long, ts string, item_id long, category string").write.mode(
+            "append"
+        ).parquet(str(clicks))
+        spark.createDataFrame(
+            [(number, time, 7, 100, 1)], "session_id long, ts string, item_id long, price long, quantity long"
+        ).write.mode("append").parquet(str(buys))
+        c, b = (S.read_stream(spark, str(f), spark.read.parquet(str(f)).schema) for f in (clicks, buys))
+        S.start_hourly_click_windows(c, f"{run}/windows", f"{run}/windows-checkpoint")
+        S.start_buy_click_attribution(c, b, f"{run}/pairs", f"{run}/pairs-checkpoint")
+        assert S.read_hourly_click_windows(spark, f"{run}/windows").count() == number + 1
+        assert S.read_buy_click_attribution(spark, f"{run}/pairs").count() == number + 1
+
+
+def test_arriving_files_replace_texts_by_key(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    folder, run = tmp_path / "in", tmp_path / "run"
+    # Made-up uploads: a new version, an unreadable one, an empty file, and names with spaces and a plus sign.
+    uploads = [("1/a b.txt", b"The Cat sat"), ("1/x/c+d.txt", b"dogs"), ("2/a b.txt", b"Birds fly"), ("3/a b.txt", b"\xff\xfe"), ("3/e.txt", b"")]
+    for upto in (2, 5):
+        for name, body in uploads[:upto]:
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            if not (folder / name).exists():
+                (folder / name).write_bytes(body)
+        name = relative_key(F.col("path"), str(folder), encoded=False)
+        S.start_clean_files(
+            spark, str(folder), f"{run}/store", f"{run}/rejected", f"{run}/checkpoint",
+            F.regexp_replace(name, "^[0-9]+/", ""), F.regexp_extract(name, "^([0-9]+)/", 1).cast("int"), 1,
+        )
+    found = {r.object_key: r.text for r in S.read_clean_files(spark, f"{run}/store").collect()}
+    assert found == {"a b.txt": "birds fly", "x/c+d.txt": "dogs", "e.txt": ""}
+    assert [r.object_key for r in spark.read.parquet(f"{run}/rejected").collect()] == ["a b.txt"]

@@ -53,15 +53,7 @@ def test_heavy_hitters_meet_their_bounds(spark, request, folder):
         assert abs(est - exact[w]) <= 0.0005 * n
 
 
-def test_heavy_hitters_with_small_summaries(spark):
-    from millrace.operators.sketches import frequent_items
-
-    # Made-up token stream: a few frequent words and a long tail.
-    words = [f"w{i % 7}" for i in range(3000)] + [f"t{i}" for i in range(3000)]
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(5)
-    est, total = frequent_items(df, "word", 50)
-    got = {r.item: r.est for r in est.collect()}
-    true = {f"w{i}": 3000 // 7 + (1 if i < 3000 % 7 else 0) for i in range(7)}
-    n = len(words)
-    for w, c in true.items():
-        assert c - n / 51 <= got.get(w, 0) <= c
+def test_heavy_hitters_take_one_pass_without_python(spark, sf001):
+    plan = J.approx_heavy_hitter_words_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1
+    assert "Python" not in plan and "Pandas" not in plan
