@@ -24,7 +24,7 @@ FEATURES = [
     "log_words", "word_length", "longest_word", "letters", "upper", "digits", "punctuation",
     "inner_symbols", "brackets", "non_ascii", "lines", "sentence_ends", "distinct_words",
     "top_word", "repeated_next", "short_words", "capital_words", "symbol_ends",
-]
+]
 
 
 def _byte_set(chars: str) -> np.ndarray:
@@ -73,7 +73,7 @@ def _describe_one(data: np.ndarray) -> np.ndarray:
         upper / chars, digit / chars, common / chars, symbol / chars, bracket / chars,
         high / chars, line / n, end / n, len(runs) / n ** 0.8, runs.max() / n, repeated / n,
         np.mean(lengths <= 2), np.mean(_UPPER[first]), np.mean(_SYMBOL[last]),
-    ])
+    ])
 
 
 @dataclass(frozen=True)

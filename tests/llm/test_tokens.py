@@ -15,7 +15,7 @@ from millrace.llm import bpe, packing
 TEXTS = [
     None, "", " ", "plain words", "don't  stop\n\n\tnow ", "a<|endoftext|>b <|endoftext|>", "日本語 🙂🙂é", "\x00\x01",
     "a" * 3000, "ab" * 700 + " " * 500, "words and more words " * 900,
-]
+]
 
 
 @pytest.fixture(scope="module")
