@@ -72,7 +72,8 @@ def _clean_documents(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def _document_snapshot(spark: SparkSession, tables: str, out: str) -> None:
-    sinks.write_keyed_table(upload_jobs.document_snapshot_job(spark, tables), f"{out}/state", "object_key")
+    state = upload_jobs.update_document_state(spark, upload_jobs.objects(spark, tables), f"{out}/state")
+    sinks.write_keyed_table(upload_jobs.live_documents(state), f"{out}/live", "object_key")
     sinks.write_table(upload_jobs.bad_uploads_job(spark, tables), f"{out}/unreadable")
 
 

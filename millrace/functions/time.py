@@ -51,11 +51,6 @@ def hour_label(ts: Column | str) -> Column:
     return F.lpad(F.hour(_col(ts)).cast("string"), 2, "0")
 
 
-def month_of(ts: Column | str) -> Column:
-    """Calendar month, 1 to 12."""
-    return F.month(_col(ts))
-
-
 def month_label(ts: Column | str) -> Column:
     """Year and month as ``YYYY-MM``."""
     return F.date_format(_col(ts), "yyyy-MM")

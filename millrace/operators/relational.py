@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import ensure_checkpoint_dir
+
 # Largest k for which Spark limits each group before the window's shuffle
 # (spark.sql.optimizer.windowGroupLimitThreshold defaults to 1000).
 _GROUP_LIMIT_THRESHOLD = 1000
@@ -22,34 +24,11 @@ def _cols(items: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
-def project_columns(df: DataFrame, *cols: str, drop: Sequence[str] = ()) -> DataFrame:
-    """Keep the named columns (all when none are named), then drop others."""
-    out = df.select(*cols) if cols else df
-    return out.drop(*drop) if drop else out
-
-
 def count_by_key(df: DataFrame, *keys: Column | str, name: str = "cnt") -> DataFrame:
     """Rows per key; null keys form one group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by_key(
-    df: DataFrame, key: Column | str, value: Column | str, name: str = "total"
-) -> DataFrame:
-    """Sum of an integer value per key, in 64-bit integers."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(key).agg(F.sum(v.cast("long")).alias(name))
-
-
-def count_by_tag(
-    df: DataFrame, key: Column | str, tag: Column | str, values: Mapping[str, str]
-) -> DataFrame:
-    """Several conditional counts in one pass: ``{output column: tag value}``."""
-    t = F.col(tag) if isinstance(tag, str) else tag
-    aggs = [F.count_if(t == v).alias(name) for name, v in values.items()]
-    return df.groupBy(key).agg(*aggs)
-
-
 def tagged_union(
     inputs: Mapping[str, DataFrame], cols: Sequence[str], tag_col: str = "tag"
 ) -> DataFrame:
@@ -61,11 +40,6 @@ def tagged_union(
     return out
 
 
-def sort_by_score(df: DataFrame, score: str, *tie: str) -> DataFrame:
-    """All rows by score descending, then the tie columns ascending."""
-    return df.orderBy(F.desc(score), *[F.asc(t) for t in tie])
-
-
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """Exactly the first ``k`` rows in ``order`` (a bounded top-k, no full sort)."""
     return df.orderBy(*order).limit(k)
@@ -125,32 +99,28 @@ def best_per_group(df: DataFrame, group: Sequence[str], score: str) -> DataFrame
     return df.join(best, cond, "inner").select(df["*"])
 
 
-def dense_rank_desc(
-    df: DataFrame, group: Sequence[str], score: str, rank_col: str = "rank"
-) -> DataFrame:
-    """Competition rank inside each group: 1 + rows with a higher score."""
-    w = Window.partitionBy(*group).orderBy(F.desc(score))
-    return df.withColumn(rank_col, F.rank().over(w).cast("int"))
-
-
-def preview_rows(df: DataFrame, n: int = 5, order: Sequence[Column] = ()) -> DataFrame:
-    """The first few rows; give an order to make them repeatable."""
-    return (df.orderBy(*order) if order else df).limit(n)
-
-
-def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Name each DataFrame as a temporary view and run ``query`` over them."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
-
-
 def share_of_total(df: DataFrame, count_col: str, name: str = "share") -> DataFrame:
-    """Add ``count / sum(count)`` as a double.
+    """Add ``count / sum(count)`` as a double, null when the sum is 0.
 
     The total is a scalar subquery: Spark computes it once with a partial
     aggregate and substitutes the value, with no join and no single-task
     window over the rows.
     """
     total = df.agg(F.sum(count_col)).scalar()
-    return df.withColumn(name, F.col(count_col).cast("double") / total)
+    return df.withColumn(name, F.try_divide(F.col(count_col).cast("double"), total))
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """All rows with their 1-based place in ``order``.
+
+    The rows are sorted by range and numbered in each range; the sizes of the
+    ranges before give the offsets.  No task sees more than its own range.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranges = df.orderBy(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranges.withColumn("_place", place).join(sizes.withColumn("_before", before), "_range")
+    number = (F.col("_place") + F.col("_before")).cast("int")
+    return numbered.withColumn(name, number).drop("_range", "_place", "_size", "_before")

@@ -623,31 +623,26 @@ SELECT 'buy_log', (SELECT count(*) FROM buy_log)::BIGINT,
 
 
 def _quality(raw: DataFrame, valid_flag: Column, name: str, zero: Column | None) -> DataFrame:
-    rows = raw.select(F.count(F.lit(1)).alias("rows"))
-    distinct = raw.distinct().select(F.count(F.lit(1)).alias("distinct_rows"))
-    flags = raw.select(
-        valid_flag.alias("v"),
-        has_offset("ts").alias("o"),
-        has_fraction("ts").alias("f"),
-        (zero if zero is not None else F.lit(False)).alias("z"),
-    ).agg(
-        F.count_if(~F.col("v")).alias("bad"),
-        F.count_if(F.col("v") & F.col("o")).alias("offset_ts"),
-        F.count_if(F.col("v") & ~F.col("f")).alias("no_millis"),
-        F.count_if(F.col("v") & F.col("z")).alias("zero_amount"),
-    )
-    total = rows.agg(F.sum("rows")).scalar()
-    n_distinct = distinct.agg(F.sum("distinct_rows")).scalar()
-    return flags.select(
-        F.lit(name).alias("log"),
-        F.lit(total).cast("long").alias("rows"),
-        "bad",
-        (F.lit(total) - F.lit(n_distinct)).cast("long").alias("repeated"),
-        "offset_ts",
-        "no_millis",
-        (F.col("zero_amount") if zero is not None else F.lit(None).cast("long")).alias("zero_amount"),
+    """One row of figures from one scan: equal rows are counted first, then weighed."""
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    flags = distinct.select(
+        "n", valid_flag.alias("ok"), has_offset("ts").alias("offset"), has_fraction("ts").alias("fraction"),
+        (F.lit(None).cast("boolean") if zero is None else zero).alias("zero"),
     )
 
+    def rows_with(flag: Column) -> Column:
+        return F.coalesce(F.sum(F.when(flag, F.col("n"))), F.lit(0))
+
+    ok = F.col("ok")
+    return flags.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        rows_with(~ok).alias("bad"),
+        (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).alias("repeated"),
+        rows_with(ok & F.col("offset")).alias("offset_ts"),
+        rows_with(ok & ~F.col("fraction")).alias("no_millis"),
+        (F.lit(None).cast("long") if zero is None else rows_with(ok & F.col("zero"))).alias("zero_amount"),
+    ).select(F.lit(name).alias("log"), "*")
+
 
 def log_quality_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, unusable rows, repeated rows, offset and fraction-less times, and
@@ -667,3 +662,33 @@ def log_quality_report_job(spark: SparkSession, tables: str) -> DataFrame:
     b_ok = F.coalesce(b_ok, F.lit(False))
     zero = (F.col("price") == 0) | (F.col("quantity") == 0)
     return _quality(cl, c_ok, "click_log", None).unionByName(_quality(bl, b_ok, "buy_log", zero))
+
+
+REVENUE_BY_LAST_CLICK_CATEGORY_SQL = _with(c=VALID_CLICKS_SQL, b=VALID_BUYS_SQL) + """,
+k AS (SELECT session_id, item_id, ts, min(category) AS category FROM c GROUP BY 1, 2, 3),
+j AS (SELECT k.category, b.quantity, b.amount FROM b ASOF LEFT JOIN k
+      ON b.session_id = k.session_id AND b.item_id = k.item_id AND b.ts >= k.ts)
+SELECT category, count(*)::BIGINT AS purchases, sum(quantity)::BIGINT AS units, sum(amount)::BIGINT AS revenue,
+       sum(amount)::DOUBLE / nullif((SELECT sum(amount) FROM j), 0) AS share
+FROM j GROUP BY category
+"""
+
+
+def revenue_by_last_click_category_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue by the category under which the bought item was last clicked in the session.
+
+    Clicks and purchases of an item in a session are put in one order, where
+    each purchase takes the latest category before it.  Rows with equal times
+    are summed up before, so repeats of one row never meet in a task.
+    """
+    key = ["session_id", "item_id", "ts"]
+    seen = clicks(spark, tables).groupBy(*key).agg(F.min("category").alias("category"))
+    bought = buys(spark, tables).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("quantity").alias("units"), F.sum("amount").alias("revenue")
+    )
+    # At equal times the click comes first.
+    rows = seen.withColumn("place", F.lit(0)).unionByName(bought.withColumn("place", F.lit(1)), allowMissingColumns=True)
+    before = Window.partitionBy("session_id", "item_id").orderBy("ts", "place")
+    credited = rows.withColumn("category", F.last("category", ignorenulls=True).over(before)).where("place = 1")
+    sums = [F.sum(name).alias(name) for name in ("purchases", "units", "revenue")]
+    return share_of_total(credited.groupBy("category").agg(*sums), "revenue")

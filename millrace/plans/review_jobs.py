@@ -7,12 +7,12 @@ categories are exploded only after the join, on the products that qualify.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.format import none_if_null, six_decimals
 from millrace.functions.text import STOP_WORDS, kept_tokens
-from millrace.operators.relational import best_per_group, ranked_top_k, top_k_per_group
+from millrace.operators.relational import best_per_group, number_rows, ranked_top_k, top_k_per_group
 from millrace.operators.text import word_count
 from millrace.plans.text_jobs import UNICODE_SPACE_SQL
 from millrace.session import ensure_checkpoint_dir
@@ -121,7 +121,7 @@ def best_rated_lines(best: DataFrame) -> DataFrame:
         F.col("review_count").cast("string"),
         six_decimals("rating"),
     )
-    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("line_no"), line.alias("line"))
+    return number_rows(best, order, "line_no").select("line_no", line.alias("line"))
 
 
 def best_rated_report_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import STOP_WORDS, kept_tokens, raw_pieces
 from millrace.operators import text as T
 from millrace.operators.relational import ranked_top_k
+from millrace.session import scratch_dir
 from millrace.sources.tables import read_table
 
 _STOP_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
@@ -234,3 +235,43 @@ def approx_heavy_hitter_words_job(spark: SparkSession, tables: str, share: float
     return found.where(F.col("t.count") >= F.col("total") * share).select(
         F.col("t.item").alias("word"), F.col("t.count").alias("est_cnt")
     )
+
+
+INVERTED_INDEX_SQL = f"""
+WITH t AS (
+  SELECT line_id, path, line_no, unnest(list_filter(list_transform(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+'),
+           lambda x: lower(regexp_replace(x, '[^A-Za-z]', '', 'g'))),
+         lambda x: x <> '' AND x NOT IN ({_STOP_SQL}))) AS word
+  FROM text_lines),
+p AS (SELECT word, path, count(*)::BIGINT AS cnt, count(DISTINCT line_id)::BIGINT AS lines, min(line_no) AS first_line
+      FROM t GROUP BY word, path)
+SELECT *, count(*) OVER (PARTITION BY word)::BIGINT AS files FROM p
+"""
+
+
+def inverted_index(lines: DataFrame) -> DataFrame:
+    """For every kept word and file that holds it: occurrences, lines, first line and the word's files.
+
+    A word's first place in a line counts the line, so lines need no second grouping.
+    """
+    tokens = lines.select("path", "line_no", kept_tokens("text", "ascii").alias("tokens"))
+    places = tokens.select("path", "line_no", "tokens", F.posexplode("tokens").alias("at", "word"))
+    first = F.array_position("tokens", F.col("word")) == F.col("at") + 1
+    files = (
+        places.select("word", "path", "line_no", first.alias("first"))
+        .groupBy("word", "path")
+        .agg(F.count(F.lit(1)).alias("cnt"), F.count_if("first").alias("lines"), F.min("line_no").alias("first_line"))
+    )
+    return files.join(files.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word")
+
+
+def inverted_index_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The word index of all text files, written in order of words.
+
+    Each file of the index covers a range of words, and the statistics in it let a
+    look-up of one word skip all others.
+    """
+    path = scratch_dir(spark, "inverted-index")
+    index = inverted_index(_lines(spark, tables))
+    index.repartitionByRange("word").sortWithinPartitions("word", "path").write.parquet(path)
+    return spark.read.parquet(path)

@@ -28,6 +28,8 @@ CASES = [
     (J.conversion_by_session_length_job, J.CONVERSION_BY_SESSION_LENGTH_SQL),
     (J.click_gap_stats_job, J.CLICK_GAP_STATS_SQL),
     (J.log_quality_report_job, J.LOG_QUALITY_REPORT_SQL),
+    (J.ingest_click_log_quarantine_job, J.CLICK_LOG_QUARANTINE_SQL),
+    (J.revenue_by_last_click_category_job, J.REVENUE_BY_LAST_CLICK_CATEGORY_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (J.distinctive_words_by_rating_job, J.DISTINCTIVE_WORDS_BY_RATING_SQL),
     (J.tfidf_top_terms_per_product_job, J.TFIDF_TOP_TERMS_PER_PRODUCT_SQL),
     (J.near_duplicate_reviews_job, J.NEAR_DUPLICATE_REVIEWS_SQL),
+    (lambda s, t: J.review_facts(J.reviews(s, t), J.products(s, t)), J.REVIEW_FACTS_SQL),
 ]
 
 

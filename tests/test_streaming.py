@@ -171,7 +171,7 @@ def test_tables_in_folders_stream_like_single_files(spark, odd, tmp_path):
             Q.stream_session_windows_job,
         ],
         "inbox_objects": [Q.stream_clean_documents_job, Q.stream_upload_word_counts_job],
-    }
+    }
     for table in jobs:
         spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
     for job in [job for several in jobs.values() for job in several]:
@@ -213,7 +213,7 @@ def test_arriving_files_replace_texts_by_key(spark, tmp_path):
         S.start_clean_files(
             spark, str(folder), f"{run}/store", f"{run}/rejected", f"{run}/checkpoint",
             F.regexp_replace(name, "^[0-9]+/", ""), F.regexp_extract(name, "^([0-9]+)/", 1).cast("int"), 1,
-        )
+        )
     found = {r.object_key: r.text for r in S.read_clean_files(spark, f"{run}/store").collect()}
     assert found == {"a b.txt": "birds fly", "x/c+d.txt": "dogs", "e.txt": ""}
     assert [r.object_key for r in spark.read.parquet(f"{run}/rejected").collect()] == ["a b.txt"]

@@ -19,6 +19,7 @@ from millrace.plans import text_jobs as J
         (J.top_bigrams_job, J.TOP_BIGRAMS_SQL),
         (J.corpus_stats_job, J.CORPUS_STATS_SQL),
         (J.repeated_lines_job, J.REPEATED_LINES_SQL),
+        (J.inverted_index_job, J.INVERTED_INDEX_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

@@ -16,6 +16,8 @@ CASES = [
     (A.count_by_os_job, A.COUNT_BY_OS_SQL),
     (A.count_by_os_normalized_job, A.COUNT_BY_OS_NORMALIZED_SQL),
     (A.os_share_by_day_job, A.OS_SHARE_BY_DAY_SQL),
+    (A.checkout_funnel_job, A.CHECKOUT_FUNNEL_SQL),
+    (A.user_retention_job, A.USER_RETENTION_SQL),
 ]
 
 
@@ -70,3 +72,16 @@ def test_word_frequencies_equal_unicode_word_count(spark, sf001):
     want = rows_of(word_count(cur.where("text IS NOT NULL"), "text", "unicode"))
     got = rows_of(U.word_frequencies_job(spark, sf001))
     assert got == want
+
+
+def test_stored_state_takes_in_new_events(spark, odd, tmp_path):
+    from millrace.plans import upload_jobs
+
+    events = upload_jobs.objects(spark, odd)
+    half = events.approxQuantile("event_id", [0.5], 0)[0]
+    state = str(tmp_path / "state")
+    upload_jobs.update_document_state(spark, events.where(events.event_id <= half), state)
+    for _ in range(2):
+        found = upload_jobs.live_documents(upload_jobs.update_document_state(spark, events, state))
+        assert rows_of(found) == rows_of(upload_jobs.document_snapshot_job(spark, odd))
+    assert len(list((tmp_path / "state").iterdir())) == 2
