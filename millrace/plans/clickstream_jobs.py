@@ -273,9 +273,13 @@ GROUP BY item_id ORDER BY clicks DESC, item_id LIMIT 10
 
 
 def top_clicked_items(click_rows: DataFrame, month: int = 4, k: int = 10) -> DataFrame:
-    """The ``k`` items with most clicks in ``month`` of any year."""
+    """The ``k`` items with most clicks in ``month`` of any year.
+
+    Of a typed table partitioned by month only the partitions of that month are read.
+    """
+    month_of_click = F.col("month") if "month" in click_rows.columns else F.month("ts")
     counts = (
-        click_rows.where(F.month("ts") == month)
+        click_rows.where(month_of_click == month)
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("clicks"))
     )

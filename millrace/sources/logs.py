@@ -142,7 +142,12 @@ def ingest_log(
 ) -> None:
     """Write the typed table and the quarantine, replacing earlier output.
 
-    Both are Parquet; the typed table is what later jobs read.
+    Both are Parquet.  The typed table is partitioned by ``year`` and ``month``
+    of the event time, so that jobs over some months skip the others.  Rows are
+    gathered by day first, so that no month lands in one task and none is
+    scattered over one small file per task.
     """
-    valid.write.mode("overwrite").parquet(table_path)
+    dated = valid.withColumns({"year": F.year("ts"), "month": F.month("ts")})
+    dated = dated.repartition(F.to_date("ts"))
+    dated.write.mode("overwrite").partitionBy("year", "month").parquet(table_path)
     bad.write.mode("overwrite").parquet(quarantine_path)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from table_checks import rows_of
+
+from millrace import cli
 from millrace.plans import clickstream_jobs, review_jobs, text_jobs, upload_jobs
 
 
@@ -37,3 +40,20 @@ def test_item_activity_shuffles_once_without_a_join(spark, sf001):
     plan = _plan(clickstream_jobs.item_activity_job(spark, sf001))
     assert "Join" not in plan
     assert "partial_count" in plan
+
+
+def test_april_clicks_read_only_april(spark, sf001, tmp_path):
+    cli.run(spark, "ingest_click_log", sf001, str(tmp_path))
+    top = clickstream_jobs.top_clicked_items(spark.read.parquet(str(tmp_path / "clicks")))
+    assert "PartitionFilters: [isnotnull(month#" in _plan(top)
+    assert rows_of(top) == rows_of(clickstream_jobs.top_clicked_items_job(spark, sf001))
+
+
+def test_terms_of_products_split_texts_once(spark, sf001):
+    plan = _plan(review_jobs.tfidf_top_terms_per_product_job(spark, sf001))
+    assert "FileScan parquet" not in plan
+
+
+def test_quality_report_scans_each_log_once(spark, sf001):
+    plan = _plan(clickstream_jobs.log_quality_report_job(spark, sf001))
+    assert plan.count("FileScan parquet") == 2
