@@ -10,10 +10,10 @@ affordable at scale:
   of pairs the bound is found first from the exact counts of pairs among
   the most frequent items.
 * **Split hot groups.** A group holding a large share of all rows would put
-  all of its pairs in one join task.  Groups with more than ``hot_size``
-  items are cut into ``fanout`` blocks by a hash of the item and every pair
-  of blocks is joined separately, so one group's pairs spread over
-  ``fanout * fanout`` tasks.  Small groups are not replicated.
+  all of its pairs in one join task.  A group is cut into blocks of about
+  ``block_items`` items by a hash of the item and every pair of blocks is
+  joined separately, so a task's work is bounded however large the group.
+  Groups of up to ``block_items`` items are not replicated.
 """
 
 from __future__ import annotations
@@ -36,26 +36,18 @@ def item_support(b: DataFrame) -> DataFrame:
     return b.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _blocks(b: DataFrame, hot_size: int, fanout: int) -> DataFrame:
-    size = b.groupBy("g").agg(F.count(F.lit(1)).alias("_size"))
-    hot = F.col("_size") > hot_size
-    return b.join(size, "g").select(
-        "g",
-        "i",
-        F.when(hot, F.pmod(F.xxhash64("i"), F.lit(fanout))).otherwise(F.lit(0)).alias("blk"),
-        F.when(hot, F.lit(fanout)).otherwise(F.lit(1)).alias("nblk"),
-    )
+def _blocks(b: DataFrame, block_items: int) -> DataFrame:
+    size = b.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / block_items).alias("nblk"))
+    return b.join(size, "g").select("g", "i", F.pmod(F.xxhash64("i"), F.col("nblk")).alias("blk"), "nblk")
 
 
-def pair_counts(
-    b: DataFrame, min_count: int = 1, hot_size: int = 5_000, fanout: int = 8
-) -> DataFrame:
+def pair_counts(b: DataFrame, min_count: int = 1, block_items: int = 5_000) -> DataFrame:
     """``(a, b, together)`` for every unordered pair ``a < b`` of items that
     share at least ``min_count`` groups."""
     if min_count > 1:
         keep = item_support(b).where(F.col("n") >= min_count).select("i")
         b = b.join(keep, "i", "left_semi")
-    blocks = _blocks(b, hot_size, fanout)
+    blocks = _blocks(b, block_items)
     other = F.explode(F.sequence(F.lit(0), F.col("nblk") - 1))
     left = blocks.select("g", F.col("i").alias("a"), F.col("blk").alias("bl"), other.alias("br"))
     right = blocks.select("g", F.col("i").alias("b"), F.col("blk").alias("br"), other.alias("bl"))

@@ -31,8 +31,8 @@ def test_hot_groups_are_split_exactly(spark):
     rows = [(1, i) for i in range(40)] + [(2, 1), (2, 2), (3, 2), (3, 3), (3, 1)]
     df = spark.createDataFrame(rows, "s long, i long")
     b = baskets(df, "s", "i")
-    split = {tuple(r) for r in pair_counts(b, hot_size=5, fanout=4).collect()}
-    whole = {tuple(r) for r in pair_counts(b, hot_size=10_000).collect()}
+    split = {tuple(r) for r in pair_counts(b, block_items=5).collect()}
+    whole = {tuple(r) for r in pair_counts(b).collect()}
     assert split == whole and len(whole) == 40 * 39 // 2
 
 
