@@ -9,10 +9,12 @@ double in length, each with a Poisson process of its own, so that equal
 shingles share their points whatever their counts, and generation stops at the
 time by which all slots are filled.
 
-Documents that agree in a band of slots are candidates.  Chains of candidates
-form families, and inside a family the exact multiset overlap is computed for
-blocks of documents at a time.  Only links that connect new documents leave a
-task, so a family of thousands of copies does not yield millions of pairs.
+Documents that agree in a band of slots share a bucket.  Each one is compared
+with the first document of its buckets by exact multiset overlap, which connects
+most near copies at a cost that grows with their number.  Only buckets whose
+other documents are still apart go on: chains of these form families, and inside
+a family all documents are compared, in blocks.  Only links that connect new
+documents leave a task, so thousands of near copies do not yield millions of pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ SHINGLE, SLOTS = 5, 128
 #: Bands are random choices of slots.  At similarity 0.8 a pair misses all of them about once in 20,000.
 BANDS, BAND_SLOTS = 48, 7
 _CHOICES = np.stack([np.random.default_rng(i).choice(SLOTS, BAND_SLOTS, replace=False) for i in range(BANDS)])
-#: Documents and shingles that one block of a family holds on average at most.
+#: Documents and shingles that one block of a group holds on average at most.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 500_000
 
 
@@ -126,15 +128,20 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(run, f"id {id_type}, digest string, bands array<long>, shingles binary")
 
 
-def overlaps(shingles: list[np.ndarray]) -> np.ndarray:
-    """Weighted Jaccard similarity of all pairs of sorted multisets."""
+def _numbered(shingles: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sizes of sorted multisets; then set and key of each element, repeats having keys of their own."""
     size = np.array([len(s) for s in shingles])
     row = np.repeat(np.arange(len(size)), size)
     value = np.concatenate(shingles).astype(np.uint64)
-    # The second, third ... copy of a shingle in one document counts as a shingle of its own.
     start = np.flatnonzero(np.r_[True, (value[1:] != value[:-1]) | (row[1:] != row[:-1])]) if len(value) else row
     copy = np.arange(len(value)) - np.repeat(start, np.diff(np.r_[start, len(value)]))
-    _, column, uses = np.unique(value << np.uint64(32) | copy.astype(np.uint64), return_inverse=True, return_counts=True)
+    return size, row, value << np.uint64(32) | copy.astype(np.uint64)
+
+
+def overlaps(shingles: list[np.ndarray]) -> np.ndarray:
+    """Weighted Jaccard similarity of all pairs of sorted multisets."""
+    size, row, keys = _numbered(shingles)
+    _, column, uses = np.unique(keys, return_inverse=True, return_counts=True)
     shared = uses[column] > 1
     row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
@@ -148,6 +155,13 @@ def overlaps(shingles: list[np.ndarray]) -> np.ndarray:
     return common / np.maximum(size[:, None] + size - common, 1)
 
 
+def overlaps_with(shingles: list[np.ndarray], chosen: int) -> np.ndarray:
+    """Weighted Jaccard similarity of one of the sorted multisets with each of them."""
+    size, row, keys = _numbered(shingles)
+    common = np.bincount(row[np.isin(keys, keys[row == chosen])], minlength=len(size))
+    return common / np.maximum(size + size[chosen] - common, 1)
+
+
 def _spanning_links(similar: np.ndarray) -> list[tuple[int, int]]:
     """Enough of the links in a boolean matrix to connect all that it connects."""
     links, unseen = [], np.ones(len(similar), bool)
@@ -164,15 +178,37 @@ def _spanning_links(similar: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _verified_links(families: DataFrame, threshold: float, id_type: str) -> DataFrame:
-    """Links of at least ``threshold`` among the documents (id, family, shingles) of each family."""
-    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("shingles") / 4).alias("total"))
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_DOCUMENTS), F.ceil(F.col("total") / BLOCK_SHINGLES), F.lit(1)).cast("int")
-    dealt = families.join(sizes.select("family", blocks.alias("blocks")), "family")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
+    """Add the number of ``blocks`` that the documents of a group need, and the ``own`` one of each."""
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_DOCUMENTS), F.ceil(F.col("total") / BLOCK_SHINGLES), F.lit(1))
+    rows = rows.join(sizes.select(group, blocks.cast("int").alias("blocks")), group)
+    return rows.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+
+def _links_to_first(pairs: DataFrame, texts: DataFrame, threshold: float, id_type: str) -> DataFrame:
+    """Of the pairs (first, id), those with a similarity of at least ``threshold``."""
+    others = _in_blocks(texts.join(pairs, "id"), "first").select("first", "own", "id", "shingles")
+    firsts = texts.select(F.col("id").alias("first"), "id", "shingles")
+    firsts = others.select("first", "own").distinct().join(firsts, "first")
+
+    def verify(block: pa.Table) -> pa.Table:
+        first = pa.compute.equal(block["id"], block["first"]).to_numpy()
+        sets = [np.frombuffer(s, np.uint32) for s in block["shingles"].to_pylist()]
+        similar = np.zeros(len(sets), bool)
+        # An id that several texts share stands for all of them.
+        for row in np.flatnonzero(first):
+            similar |= overlaps_with(sets, row) >= threshold - 1e-6
+        return block.select(["first", "id"]).filter(pa.array(similar & ~first)).rename_columns(["a", "b"])
+
+    return others.unionByName(firsts).groupBy("first", "own").applyInArrow(verify, f"a {id_type}, b {id_type}")
+
+
+def _links_in_families(families: DataFrame, threshold: float, id_type: str) -> DataFrame:
+    """Links of at least ``threshold`` among the documents (id, family, shingles, size) of each family."""
+    dealt = _in_blocks(families, "family")
     # Each document meets every block of its family once, its own included.
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = dealt.withColumn("own", own).withColumn("other", others)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
 
     def verify(block: pa.Table) -> pa.Table:
@@ -186,6 +222,34 @@ def _verified_links(families: DataFrame, threshold: float, id_type: str) -> Data
     return dealt.groupBy("family", "x", "y").applyInArrow(verify, f"a {id_type}, b {id_type}")
 
 
+def find_links(sketches: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect all documents whose similarity is at least ``threshold``.
+
+    ``sketches`` has the columns of ``sketch``.  Two documents without a link
+    of their own are connected by a chain of others.
+    """
+    id_type = sketches.schema["id"].dataType.simpleString()
+    texts = sketches.select("id", "shingles", (F.length("shingles") / 4).alias("size"))
+    keys = sketches.select("id", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    buckets = keys.join(shared.select("key", "first"), "key").where("id != first").checkpoint()
+    links = _links_to_first(buckets.select("first", "id").distinct(), texts, threshold, id_type).checkpoint()
+
+    linked = link_components(links).withColumnRenamed("node", "id")
+    label = F.coalesce("component", "id")
+    apart = (
+        buckets.join(linked, "id", "left")
+        .groupBy("key")
+        .agg(F.min("id").alias("a"), F.min(label).alias("low"), F.max(label).alias("high"))
+        .where("low != high")
+    )
+    chains = buckets.join(apart.select("key", "a"), "key").select("a", F.col("id").alias("b"))
+    families = link_components(chains).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    names = families.select("family").distinct().select(F.col("family").alias("id"), "family")
+    members = texts.join(families.unionByName(names), "id")
+    return links.unionByName(_links_in_families(members, threshold, id_type))
+
+
 def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """One row per document with the class of near-duplicates that it belongs to.
 
@@ -198,17 +262,10 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     true for exactly one row of each class.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    id_type = docs.schema[id_col].dataType.simpleString()
     sketches = sketch(docs, id_col, text_col).checkpoint()
     copies = choose_survivors(sketches, "id", "digest").checkpoint()
     firsts = copies.where(F.col("kept") & F.col("id").isNotNull()).select("id")
-    keys = sketches.select("id", F.explode("bands").alias("key"))
-    centres = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a != last")
-    candidates = keys.join(centres.select("key", "a"), "key").select("a", F.col("id").alias("b"))
-    families = link_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("family"))
-    names = families.select("family").distinct().select(F.col("family").alias("id"), "family")
-    members = families.unionByName(names).join(firsts, "id")
-    links = _verified_links(sketches.select("id", "shingles").join(members, "id"), threshold, id_type)
+    links = find_links(sketches.join(firsts, "id", "left_semi"), threshold)
     classes = link_components(links).select(F.col("node").alias("keep_id"), F.col("component").alias("class_id"))
 
     classes = copies.join(classes, "keep_id", "left").withColumn("class_id", F.coalesce("class_id", "keep_id"))
