@@ -8,18 +8,18 @@ then four, down to single letters.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.session import ensure_checkpoint_dir
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 #: Unseen words whose scores a task remembers before it starts afresh.

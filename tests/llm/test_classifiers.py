@@ -9,7 +9,7 @@ from millrace.llm import language_id, quality
 from millrace.llm.queries import predict_languages, score_quality
 from millrace.sources.tables import read_table
 
-ODD = [(1, None), (2, ""), (3, "123 --- 456"), (4, "q"), (5, "the and of " * 20_000), (5, "the"), (None, "the house")]
+ODD = [(1, None), (2, ""), (3, "123 --- ½ ② Ⅷ"), (4, "q"), (5, "the and of " * 20_000), (5, "the"), (None, "the house")]
 
 
 def test_languages_of_held_out_documents(spark, sf001):
