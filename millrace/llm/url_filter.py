@@ -114,11 +114,12 @@ def host_and_path(url: str | Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def _candidates(path_lengths: list[int]) -> Column:
-    """Rule keys that could fit a (host, path), longest first."""
+def _candidates(path_lengths: list[int], most_labels: int) -> Column:
+    """Rule keys that could fit a (host, path), longest first, given the sizes that rules have."""
     labels = F.split("host", r"\.")
+    longest = F.greatest(F.lit(1), F.size(labels) - most_labels + 1)
     ends = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(longest, F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
     lengths = F.filter(F.array(*map(F.lit, path_lengths)), lambda n: n <= F.length("path"))
     keys = F.flatten(
@@ -139,13 +140,18 @@ def judge(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame
     is allowed, with a null ``rule``; so are null URLs.
     """
     spark: SparkSession = pages.sparkSession
-    rules = rules.select("verdict", F.col("path"), F.concat("host", "path").alias("key"))
-    path_lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect() if r[0] is not None)
+    rules = rules.select(
+        "verdict",
+        F.length("path").alias("length"),
+        F.size(F.split("host", r"\.")).alias("labels"),
+        F.concat("host", "path").alias("key"),
+    ).where("key is not null")
+    sizes = rules.groupBy("length").agg(F.max("labels").alias("labels")).orderBy("length").collect()
     host, path = host_and_path(url_col)
     pages = pages.withColumns({"host": host, "path": path})
-    if not path_lengths:
+    if not sizes:
         return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
-    pages = pages.withColumn("_keys", _candidates(path_lengths))
+    pages = pages.withColumn("_keys", _candidates([r["length"] for r in sizes], max(r["labels"] for r in sizes)))
     size = pages.agg(F.coalesce(F.sum(F.size("_keys")), F.lit(0))).first()[0]
     corpus = pages.select(F.explode("_keys").alias("key"))
     lists = {v: build_cascade(rules.where(F.col("verdict") == v), corpus, size) for v in ("block", "allow")}

@@ -16,7 +16,7 @@ RULES = [
 URLS = [
     "http://a.example.net/en/1", "http://example.net/de/1?x=/en/", "https://EXAMPLE.com/de/", "http://example.com/d",
     "http://notexample.com/de/1", "http://x.org/fr/#top", "http://org/fr/", "http://net", "http://net/", "ftp://u@b.net:80/q",
-    "no scheme", "", None, "://", "http://" + "a." * 300 + "net/", "HTTP://Ünï.NET/en/", "http://x.org/FR/",
+    "no scheme", "", None, "://", "http://" + "a." * 30_000 + "net/", "HTTP://Ünï.NET/en/", "http://x.org/FR/",
 ]
 
 
