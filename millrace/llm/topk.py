@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from millrace.session import ensure_checkpoint_dir
 
 LEAF, CHILDREN = 128, 16
-QUERY_BLOCK, DATA_BLOCK = 512, 8192
+QUERY_BLOCK, DATA_BLOCK = 4096, 8192
 
 
 @dataclass
