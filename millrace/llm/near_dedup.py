@@ -222,17 +222,21 @@ def _links_in_families(families: DataFrame, threshold: float, id_type: str) -> D
     return dealt.groupBy("family", "x", "y").applyInArrow(verify, f"a {id_type}, b {id_type}")
 
 
-def find_links(sketches: DataFrame, threshold: float) -> DataFrame:
+def find_links(sketches: DataFrame, firsts: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) that connect all documents whose similarity is at least ``threshold``.
 
-    ``sketches`` has the columns of ``sketch``.  Two documents without a link
-    of their own are connected by a chain of others.
+    ``sketches`` has the columns of ``sketch``; only the ``id`` of ``firsts``
+    take part.  Two documents without a link of their own are connected by a
+    chain of others.
     """
     id_type = sketches.schema["id"].dataType.simpleString()
-    texts = sketches.select("id", "shingles", (F.length("shingles") / 4).alias("size"))
-    keys = sketches.select("id", F.explode("bands").alias("key"))
+    keys = sketches.select("id", "bands").join(firsts, "id", "left_semi").select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     buckets = keys.join(shared.select("key", "first"), "key").where("id != first").checkpoint()
+    # The shingles of documents without any partner move no further than this.
+    met = buckets.select("id").union(buckets.select("first")).distinct()
+    texts = sketches.select("id", "shingles", (F.length("shingles") / 4).alias("size"))
+    texts = texts.join(met, "id", "left_semi").checkpoint()
     links = _links_to_first(buckets.select("first", "id").distinct(), texts, threshold, id_type).checkpoint()
 
     linked = link_components(links).withColumnRenamed("node", "id")
@@ -265,7 +269,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sketches = sketch(docs, id_col, text_col).checkpoint()
     copies = choose_survivors(sketches, "id", "digest").checkpoint()
     firsts = copies.where(F.col("kept") & F.col("id").isNotNull()).select("id")
-    links = find_links(sketches.join(firsts, "id", "left_semi"), threshold)
+    links = find_links(sketches, firsts, threshold)
     classes = link_components(links).select(F.col("node").alias("keep_id"), F.col("component").alias("class_id"))
 
     classes = copies.join(classes, "keep_id", "left").withColumn("class_id", F.coalesce("class_id", "keep_id"))
