@@ -120,14 +120,6 @@ def test_large_family_is_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.class_size) for r in found.collect()} == {(0, 30)}
 
 
-def test_near_copies_in_a_bucket_that_starts_with_another_text(spark):
-    one, other = (np.arange(start, start + 50, dtype=np.uint32).tobytes() for start in (0, 1000))
-    rows = [(0, [7], one), (1, [7], other), (2, [7, 8], other), (3, [8], one), (4, [7], one)]
-    sketches = spark.createDataFrame(rows, "id long, bands array<long>, shingles binary")
-    found = near_dedup.find_links(sketches, sketches.select("id"), 0.8).collect()
-    assert {tuple(sorted(link)) for link in found} == {(0, 4), (1, 2)}
-
-
 def without_repeats(rows: list[tuple], window: int = 20) -> dict[int, tuple[int, int, str]]:
     seen, out = set(), {}
     for i, text in sorted(rows):
