@@ -29,10 +29,11 @@ from millrace.llm.words import hash_words, inside, mix, row_slices, text_buffer,
 from millrace.operators.graph import link_components
 from millrace.session import ensure_checkpoint_dir
 
-SHINGLE, SLOTS = 5, 128
-#: Bands are random choices of slots.  At similarity 0.8 a pair misses all of them about once in 20,000.
+SHINGLE = 5
+#: Each band has slots of its own: bands that share slots tend to miss a pair together.
+#: At similarity 0.8 a pair misses all of them about once in 80,000.
 BANDS, BAND_SLOTS = 48, 7
-_CHOICES = np.stack([np.random.default_rng(i).choice(SLOTS, BAND_SLOTS, replace=False) for i in range(BANDS)])
+SLOTS = BANDS * BAND_SLOTS
 #: Documents and shingles that one block of a family holds on average at most.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 500_000
 
@@ -82,7 +83,7 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     """A key for each band of each signature."""
     keys = np.zeros((len(signature), BANDS), np.uint64)
     for slot in range(BAND_SLOTS):
-        keys = mix(keys + signature[:, _CHOICES[:, slot]])
+        keys = mix(keys + signature[:, slot::BAND_SLOTS])
     return keys ^ np.arange(BANDS, dtype=np.uint64)
 
 

@@ -112,6 +112,15 @@ def test_signatures_estimate_weighted_similarity():
     assert np.std(errors) < 0.06
 
 
+def test_bands_rarely_miss_a_pair_at_the_threshold():
+    draw, missed = np.random.default_rng(5), 0
+    for _ in range(20):
+        first, second = draw.integers(0, 2**63, (2, 10_000, near_dedup.SLOTS), np.uint64)
+        second = np.where(draw.random(first.shape) < 0.8, first, second)
+        missed += np.count_nonzero((near_dedup._bands(first) != near_dedup._bands(second)).all(axis=1))
+    assert missed <= 10  # of 200,000
+
+
 def test_large_family_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 4)
     words = [f"u{i}" for i in range(200)]
