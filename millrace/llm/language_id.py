@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.sampling import drawn
 from millrace.session import ensure_checkpoint_dir
 
 LETTERS = regex.compile(r"\p{L}+")
@@ -101,19 +102,22 @@ def train(
 ) -> LanguageModel:
     """Learn from documents whose text and language are not null.
 
-    About ``max_documents`` of them at most are used, drawn by a hash of the
-    id, each with its whole text.  The ``max_words`` most frequent words and,
+    About ``max_documents`` of each language at most are used, drawn by a hash
+    of the id, each with its whole text, so that a rare language is learnt
+    however many documents the others have.  The ``max_words`` most frequent words and,
     of each length, the ``max_grams`` most frequent n-grams are kept, which
     bounds the model.  Without such documents the model knows no language.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    share = min(1.0, max_documents / max(1, rows.count()))
-    draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)
-    letters = F.regexp_extract_all(F.lower(text_col), F.lit(r"(\p{L}+)"), F.lit(1))
+    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
+    )
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
+    letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     words = (
-        rows.where(draw)
-        .select(F.col(lang_col).alias("lang"), F.explode(letters).alias("item"))
+        rows.join(F.broadcast(sizes), "lang")
+        .where(drawn("id", max_documents, F.col("documents")))
+        .select("lang", F.explode(letters).alias("item"))
         .groupBy("item", "lang")
         .agg(F.count(F.lit(1)).alias("n"))
         .checkpoint()

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.sampling import drawn
 from millrace.llm.words import hash_words, text_buffer, word_bounds
 
 FEATURES = [
@@ -194,9 +195,7 @@ def train(
     documents every text scores 0.5.
     """
     rows = labelled.where(F.col(label_col).isNotNull())
-    share = min(1.0, max_documents / max(1, rows.count()))
-    draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)
-    rows = rows.where(draw).select(
+    rows = rows.where(drawn(id_col, max_documents, F.lit(max(1, rows.count())))).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"), F.col(text_col).alias("text")
     )
 

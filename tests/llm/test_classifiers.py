@@ -30,6 +30,12 @@ def test_languages_of_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_rare_language_is_learnt_beside_a_frequent_one(spark):
+    known = [(i, "the house", "en") for i in range(1000)] + [(1000, "das haus", "de")]
+    model = language_id.train(spark.createDataFrame(known, "doc_id long, text string, lang string"), max_documents=10)
+    assert model.languages == ["de", "en"]
+
+
 def test_unseen_words_back_off_to_their_letters(spark):
     known = [(1, "nation station ration", "en"), (2, "freiheit einheit hoheit", "de")]
     model = language_id.train(spark.createDataFrame(known, "doc_id long, text string, lang string"))
@@ -49,6 +55,11 @@ def test_quality_of_odd_texts(spark):
     assert [r.score for r in found] == [0.5] * len(ODD)
 
 
+def test_small_share_of_a_large_table_still_teaches(spark):
+    labelled = spark.range(8_000_000).select(F.col("id").alias("doc_id"), F.lit("words").alias("text"), F.lit(1).alias("quality"))
+    assert quality.train(labelled, max_documents=7).bias > 0
+
+
 def test_model_without_any_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
     assert language_id.identify(none, language_id.train(none)).count() == 0
