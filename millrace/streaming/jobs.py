@@ -23,6 +23,7 @@ where it can be, and summed up on reading.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -235,11 +236,30 @@ _FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files without content below ``folder``, which Spark's file sources leave out."""
-    fs, place = pafs.FileSystem.from_uri(folder)
-    found = fs.get_file_info(pafs.FileSelector(place, recursive=True))
-    rows = [(f.path, f.mtime, 0, b"") for f in found if f.is_file and f.size == 0]
-    return spark.createDataFrame(rows, _FILES)
+    """The files without content below ``folder``, which Spark's file sources leave out.
+
+    Tasks list the subfolders, so that no file names gather on the driver.
+    """
+
+    def lister(recursive: bool):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            fs, _ = pafs.FileSystem.from_uri(folder)
+            for batch in batches:
+                for place in batch["path"]:
+                    # A subfolder can be gone by the time that it is listed.
+                    found = fs.get_file_info(pafs.FileSelector(place, allow_not_found=True, recursive=recursive))
+                    rows = [(f.path, f.mtime, 0, b"", f.is_file) for f in found if not f.is_file or f.size == 0]
+                    if rows:
+                        yield pd.DataFrame(rows, columns=["path", "modificationTime", "length", "content", "is_file"])
+
+        return run
+
+    schema = _FILES + ", is_file boolean"
+    root = spark.createDataFrame([(pafs.FileSystem.from_uri(folder)[1],)], "path string")
+    top = root.mapInPandas(lister(False), schema)
+    subfolders = top.where("not is_file").select("path")
+    subfolders = subfolders.repartition(spark.sparkContext.defaultParallelism, "path")
+    return top.unionByName(subfolders.mapInPandas(lister(True), schema)).where("is_file").drop("is_file")
 
 
 def start_clean_files(
@@ -272,15 +292,19 @@ def start_clean_files(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Storing an empty file again in a later batch changes nothing.
-        whole = batch.unionByName(empty_files(spark, folder))
-        named = whole.select(
-            key.alias("object_key"), version.alias("version"), body_text(F.col("content")).alias("raw")
-        )
+        columns = key.alias("object_key"), version.alias("version"), body_text(F.col("content")).alias("raw")
+        named, empty = batch.select(*columns), empty_files(spark, folder).select(*columns)
+        if batch_id:
+            # A repeated batch replaces its own output, which therefore does not count as stored.
+            schema = f"object_key string, version {named.schema['version'].dataType.simpleString()}"
+            stored = _read_deltas(spark, store, schema).where(F.col("batch") != batch_id)
+            stored = stored.select(F.col("object_key").alias("stored_key"), F.col("version").alias("stored_version"))
+            same_key = F.col("object_key").eqNullSafe(F.col("stored_key"))
+            empty = empty.join(stored, same_key & (F.col("stored_version") >= F.col("version")), "left_anti")
         bad = named.where(F.col("raw").isNull()).select("object_key", "version")
         bad.write.mode("overwrite").parquet(os.path.join(rejected, f"batch={batch_id}"))
         text = F.array_join(kept_tokens("raw", "unicode"), " ")
-        good = named.where(F.col("raw").isNotNull()).select("object_key", "version", text.alias("text"))
+        good = named.unionByName(empty).where(F.col("raw").isNotNull()).select("object_key", "version", text.alias("text"))
         newest = good.groupBy("object_key").agg(F.max(F.struct("version", "text")).alias("v"))
         newest = newest.select("object_key", "v.version", "v.text")
         newest.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))

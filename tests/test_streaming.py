@@ -217,3 +217,4 @@ def test_arriving_files_replace_texts_by_key(spark, tmp_path):
     found = {r.object_key: r.text for r in S.read_clean_files(spark, f"{run}/store").collect()}
     assert found == {"a b.txt": "birds fly", "x/c+d.txt": "dogs", "e.txt": ""}
     assert [r.object_key for r in spark.read.parquet(f"{run}/rejected").collect()] == ["a b.txt"]
+    assert spark.read.parquet(f"{run}/store").where("object_key = 'e.txt'").count() == 1
