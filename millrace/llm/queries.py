@@ -10,7 +10,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe, exact_dedup, language_id, near_dedup, packing, quality, substring_dedup, topk, url_filter, warc
+from millrace.llm import (
+    bpe,
+    exact_dedup,
+    hard_negatives,
+    language_id,
+    merkle,
+    near_dedup,
+    packing,
+    quality,
+    substring_dedup,
+    topk,
+    toxicity,
+    url_filter,
+    warc,
+)
 from millrace.sources.tables import read_table
 
 
@@ -79,16 +93,31 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bpe.round_trip_digests(read_table(spark, sf_dir, "documents"), tokenizer_file())
 
 
-def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The five embeddings with the largest inner product for one vector in fifty."""
-    rows = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), "embedding")
+def whole_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The embeddings without null or infinite components, each component as floor(256 x)."""
+    rows = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), "embedding", "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    vectors = rows.where(finite).select("id", vector.alias("vector"))
+    return rows.where(finite).select("id", "label", vector.alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for one vector in fifty."""
+    vectors = whole_vectors(spark, sf_dir)
     found = topk.search(vectors, vectors.where(F.col("id") % 50 == 0))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def mine_hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near misses for one embedding in fifty: rows of other labels that score close below its positives.
+
+    One label in seven is moved to the next class, so that classes overlap.
+    """
+    moved = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = whole_vectors(spark, sf_dir).withColumn("label", moved)
+    return hard_negatives.mine(vectors, vectors.where(F.col("id") % 50 == 0))
+
+
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the 20-word passages that occur earlier, as counts and a digest."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -101,3 +130,29 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_dedup.find_classes(read_table(spark, sf_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model learnt from labels that are not held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out())
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def verify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in the manifest, and whether it still fits after losing its line breaks.
+
+    Half of the documents, by a hash of their ids, are checked without their
+    line breaks, the others as they are.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    fixed = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    stripped = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    now = F.coalesce(stripped, F.col("text"))
+    rows = docs.select(
+        "doc_id", "source", merkle.leaf_digest(*fixed, F.col("text")).alias("leaf"), merkle.leaf_digest(*fixed, now).alias("leaf_now")
+    )
+    return merkle.verify(rows)

@@ -1,12 +1,12 @@
-"""Language and quality models on held-out rows of the test tables, and on odd rows."""
+"""Language, quality and toxicity models on held-out rows of the test tables, and on odd rows."""
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from millrace.llm import language_id, quality
-from millrace.llm.queries import predict_languages, score_quality
+from millrace.llm import language_id, quality, toxicity
+from millrace.llm.queries import predict_languages, score_quality, score_toxicity
 from millrace.sources.tables import read_table
 
 ODD = [(1, None), (2, ""), (3, "123 --- ½ ② Ⅷ"), (4, "q"), (5, "the and of " * 20_000), (5, "the"), (None, "the house")]
@@ -75,3 +75,45 @@ def test_pairs_learn_what_single_features_cannot():
     model = quality.fit(features[:3000], labels[:3000])
     right = (model.score(features[3000:]) > 0.5) == labels[3000:]
     assert right.mean() > 0.9
+
+
+def test_toxicity_of_held_out_documents(spark, sf01):
+    labels = read_table(spark, sf01, "labels")
+    scored = score_toxicity(spark, sf01)
+    assert scored.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    found = scored.join(labels, "doc_id").where("held_out")
+    caught = found.where("toxic = 1").agg(F.avg("predicted")).first()[0]
+    wrong = found.where("toxic = 0").agg(F.avg("predicted")).first()[0]
+    assert caught > 0.85 and wrong < 0.02
+
+
+def test_toxicity_of_odd_texts(spark):
+    # Made-up insults, one of them inside a long text.
+    known = [(i, f"what a nice day number {i} it is", 0) for i in range(60)]
+    known += [(100 + i, f"what a grubnik day number {i} it is", 1) for i in range(30)]
+    known += [(200, None, 1), (201, "", 0), (202, "```", 1), (203, "a grubnik", None), (None, "fine", 0), (204, "fine", 7)]
+    model = toxicity.train(spark.createDataFrame(known, "doc_id long, text string, toxic int"))
+    long = "it is a nice day " * 100_000
+    docs = [*ODD, (10, "GRUBNIK!!!"), (11, long), (12, long + "grubnik"), (13, "```"), (10, "GRUBNIK!!!")]
+    table = spark.createDataFrame([(*r, "x") for r in docs], "doc_id long, text string, score string")
+    found = toxicity.score(table, model).collect()
+    assert len(found) == len(docs) and all(0 <= r.score <= 1 for r in found)
+    score = {r.doc_id: r.score for r in found}
+    assert score[1] == score[2] == score[3] == score[13]
+    assert score[10] > 0.5 and score[12] > score[11] < 0.3
+
+
+def test_toxicity_without_labels_or_with_one_kind(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    none = toxicity.train(docs.withColumn("toxic", F.lit(None).cast("int")))
+    assert [r.score for r in toxicity.score(docs, none).collect()] == [0.5, 0.5]
+    clean = toxicity.train(docs.withColumn("toxic", F.lit(0)))
+    assert all(r.score < 0.5 for r in toxicity.score(docs, clean).collect())
+    assert toxicity.score(docs.limit(0), clean).count() == 0
+
+
+def test_buckets_of_a_long_text_do_not_depend_on_slices(monkeypatch):
+    text = " " + " ".join(f"word{i} æther" for i in range(300)) + " "
+    whole = toxicity.find_buckets(text)
+    monkeypatch.setattr(toxicity, "SLICE", 64)
+    assert (toxicity.find_buckets(text) == whole).all()
