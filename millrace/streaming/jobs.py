@@ -10,10 +10,11 @@ Two kinds of sinks are used:
 
 * running aggregates use Spark's state store and rewrite their (small)
   complete result after every micro-batch;
-* keyed stores (cleaned documents, word counts, windows) append one delta
-  folder per micro-batch, named by the batch id and written with overwrite,
-  so a replayed batch replaces its own output; readers fold the deltas
-  (latest version per key wins), which is a distributed aggregation.
+* keyed stores (cleaned documents, word counts) commit the changed keys of
+  every micro-batch; a repeated batch finds itself there and changes nothing;
+* windows append one delta folder per micro-batch, named by the batch id and
+  written with overwrite, so a replayed batch replaces its own output; readers
+  add the deltas up.
 
 No query has a lateness bound, because one row with a time in the far future
 would make every later row late.  State that only grows is kept in tables
@@ -23,10 +24,8 @@ where it can be, and summed up on reading.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import pandas as pd
-import pyarrow.fs as pafs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ from millrace.functions.text import kept_tokens
 from millrace.functions.time import hour_label, wall_clock
 from millrace.operators.relational import top_k
 from millrace.plans.upload_jobs import DELETE_EVENT, body_text
+from millrace.sources.keyed_store import KeyedStore
 from millrace.sources.logs import valid_buys, valid_clicks
 from millrace.sources.sinks import write_delimited
 
@@ -229,96 +229,26 @@ def read_hourly_click_windows(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ arriving files
-
-
-_FILES = "path string, modificationTime timestamp, length long, content binary"
-
-
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files without content below ``folder``, which Spark's file sources leave out.
-
-    Tasks list the subfolders, so that no file names gather on the driver.
-    """
-
-    def lister(recursive: bool):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            fs, _ = pafs.FileSystem.from_uri(folder)
-            for batch in batches:
-                for place in batch["path"]:
-                    # A subfolder can be gone by the time that it is listed.
-                    found = fs.get_file_info(pafs.FileSelector(place, allow_not_found=True, recursive=recursive))
-                    rows = [(f.path, f.mtime, 0, b"", f.is_file) for f in found if not f.is_file or f.size == 0]
-                    if rows:
-                        yield pd.DataFrame(rows, columns=["path", "modificationTime", "length", "content", "is_file"])
+# ------------------------------------------------------------ uploaded objects
 
-        return run
 
-    schema = _FILES + ", is_file boolean"
-    root = spark.createDataFrame([(pafs.FileSystem.from_uri(folder)[1],)], "path string")
-    top = root.mapInPandas(lister(False), schema)
-    subfolders = top.where("not is_file").select("path")
-    subfolders = subfolders.repartition(spark.sparkContext.defaultParallelism, "path")
-    return top.unionByName(subfolders.mapInPandas(lister(True), schema)).where("is_file").drop("is_file")
+def document_store(spark: SparkSession, folder: str) -> KeyedStore:
+    """The last event of each uploaded object, with its cleaned text."""
+    return KeyedStore(spark, folder, "object_key string, event_id long, deleted boolean, text string", "object_key", "event_id")
 
 
-def start_clean_files(
-    spark: SparkSession,
-    folder: str,
-    store: str,
-    rejected: str,
-    checkpoint: str,
-    key: Column,
-    version: Column,
-    max_files_per_trigger: int = 1000,
-    available_now: bool = True,
-    wait: bool = True,
-) -> StreamingQuery:
-    """Clean each text file as it lands in ``folder`` or below it, and keep
-    its latest text under its key.
-
-    ``key`` and ``version`` are computed from the columns ``path``,
-    ``modificationTime`` and ``length``; of several files for one key the
-    highest version counts.  A file that is not valid UTF-8 changes no stored
-    text and is reported under ``rejected``.  ``folder`` is an absolute path
-    or a URI.
-    """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILES)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(folder)
+def _last_versions(batch: DataFrame) -> DataFrame:
+    """The latest event of each key with its cleaned body; null if that is not valid UTF-8."""
+    last = batch.groupBy("object_key").agg(
+        F.max_by(F.struct("event_id", "event_name", "body"), F.col("event_id")).alias("e")
+    )
+    raw = body_text(F.coalesce(F.col("e.body"), F.lit(b"")))
+    return last.select(
+        "object_key",
+        F.col("e.event_id").alias("event_id"),
+        (F.col("e.event_name") == DELETE_EVENT).alias("deleted"),
+        F.when(raw.isNotNull(), F.array_join(kept_tokens(raw, "unicode"), " ")).alias("text"),
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        columns = key.alias("object_key"), version.alias("version"), body_text(F.col("content")).alias("raw")
-        named, empty = batch.select(*columns), empty_files(spark, folder).select(*columns)
-        if batch_id:
-            # A repeated batch replaces its own output, which therefore does not count as stored.
-            schema = f"object_key string, version {named.schema['version'].dataType.simpleString()}"
-            stored = _read_deltas(spark, store, schema).where(F.col("batch") != batch_id)
-            stored = stored.select(F.col("object_key").alias("stored_key"), F.col("version").alias("stored_version"))
-            same_key = F.col("object_key").eqNullSafe(F.col("stored_key"))
-            empty = empty.join(stored, same_key & (F.col("stored_version") >= F.col("version")), "left_anti")
-        bad = named.where(F.col("raw").isNull()).select("object_key", "version")
-        bad.write.mode("overwrite").parquet(os.path.join(rejected, f"batch={batch_id}"))
-        text = F.array_join(kept_tokens("raw", "unicode"), " ")
-        good = named.unionByName(empty).where(F.col("raw").isNotNull()).select("object_key", "version", text.alias("text"))
-        newest = good.groupBy("object_key").agg(F.max(F.struct("version", "text")).alias("v"))
-        newest = newest.select("object_key", "v.version", "v.text")
-        newest.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
-
-    return _run(_writer(files, checkpoint, available_now).foreachBatch(handle).start(), wait)
-
-
-def read_clean_files(spark: SparkSession, store: str) -> DataFrame:
-    """The stored text of each key, from its newest readable file."""
-    newest = spark.read.parquet(store).groupBy("object_key").agg(F.max(F.struct("version", "text")).alias("v"))
-    return newest.select("object_key", "v.text")
-
-
-# ------------------------------------------------------------ uploaded objects
 
 
 def start_clean_documents(
@@ -326,36 +256,25 @@ def start_clean_documents(
 ) -> StreamingQuery:
     """Keep a keyed store of cleaned texts as notifications arrive.
 
-    Every micro-batch appends, per key it touches, its latest event with the
+    Every micro-batch commits, per key it touches, its latest event with the
     cleaned body (null when the body is not valid UTF-8) or a deletion
     marker.  The store's current state is the newest version of each key.
     """
+    documents = document_store(stream.sparkSession, store)
 
-    def build(batch: DataFrame, _batch_id: int) -> DataFrame:
-        last = batch.groupBy("object_key").agg(
-            F.max_by(F.struct("event_id", "event_name", "body"), F.col("event_id")).alias("e")
-        )
-        raw = body_text(F.coalesce(F.col("e.body"), F.lit(b"")))
-        return last.select(
-            "object_key",
-            F.col("e.event_id").alias("event_id"),
-            (F.col("e.event_name") == DELETE_EVENT).alias("deleted"),
-            F.when(raw.isNotNull(), F.array_join(kept_tokens(raw, "unicode"), " ")).alias("text"),
-        )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        documents.commit(_last_versions(batch), checkpoint, batch_id)
+
+    return _run(_writer(stream, checkpoint, available_now).foreachBatch(handle).start(), wait)
 
-    q = _writer(stream, checkpoint, available_now).foreachBatch(_delta_writer(store, build)).start()
-    return _run(q, wait)
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("deleted")).select("object_key", "text")
 
 
 def read_document_store(spark: SparkSession, store: str) -> DataFrame:
     """Current cleaned text of every live key (newest event wins)."""
-    deltas = _read_deltas(
-        spark, store, "object_key string, event_id long, deleted boolean, text string"
-    )
-    last = deltas.groupBy("object_key").agg(
-        F.max_by(F.struct("deleted", "text"), F.col("event_id")).alias("v")
-    )
-    return last.where(~F.col("v.deleted")).select("object_key", F.col("v.text").alias("text"))
+    return _live(document_store(spark, store).read())
 
 
 def unreadable_documents(spark: SparkSession, store: str) -> DataFrame:
@@ -363,6 +282,11 @@ def unreadable_documents(spark: SparkSession, store: str) -> DataFrame:
     return read_document_store(spark, store).where(F.col("text").isNull()).select("object_key")
 
 
+def word_count_store(spark: SparkSession, folder: str) -> KeyedStore:
+    """The current count of each word; versions are the store's own commits."""
+    return KeyedStore(spark, folder, "word string, commit long, cnt long", "word", "commit")
+
+
 def start_upload_word_counts(
     stream: DataFrame,
     store: str,
@@ -373,59 +297,39 @@ def start_upload_word_counts(
 ) -> StreamingQuery:
     """Running word counts over the current cleaned objects.
 
-    Each micro-batch updates the document store and appends count changes:
-    the words of each touched key's previous version are retracted (-1 per
-    occurrence) and those of its new version added.  A replayed batch
-    rewrites both of its folders identically, so nothing is counted twice.
+    Each micro-batch takes the words of each touched key's stored text off the
+    counts, adds those of its new text, and then stores the text.  A repeated
+    batch finds what it had committed and counts nothing twice.
     """
     spark = stream.sparkSession
+    documents, words = document_store(spark, store), word_count_store(spark, counts)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        last = batch.groupBy("object_key").agg(
-            F.max_by(F.struct("event_id", "event_name", "body"), F.col("event_id")).alias("e")
-        )
-        raw = body_text(F.coalesce(F.col("e.body"), F.lit(b"")))
-        new = last.select(
-            "object_key",
-            F.col("e.event_id").alias("event_id"),
-            (F.col("e.event_name") == DELETE_EVENT).alias("deleted"),
-            F.when(raw.isNotNull(), F.array_join(kept_tokens(raw, "unicode"), " ")).alias("text"),
-        )
-        prior = _read_deltas(
-            spark, store, "object_key string, event_id long, deleted boolean, text string"
-        ).where(F.col("batch") < batch_id)
-        before = (
-            prior.groupBy("object_key")
-            .agg(F.max_by(F.struct("deleted", "text"), F.col("event_id")).alias("v"))
-            .where(~F.col("v.deleted"))
-            .select("object_key", F.col("v.text").alias("text"))
-            .join(new.select("object_key"), "object_key", "left_semi")
-        )
-        after = new.where(~F.col("deleted")).select("object_key", "text")
-
-        def words(df: DataFrame, sign: int) -> DataFrame:
-            w = df.where(F.col("text").isNotNull()).select(
-                F.explode(F.split("text", " ")).alias("word")
-            )
-            return w.where(F.col("word") != "").groupBy("word").agg(
-                (F.count(F.lit(1)) * sign).alias("delta")
-            )
-
-        change = words(after, 1).unionByName(words(before, -1)).groupBy("word").agg(
-            F.sum("delta").alias("delta")
-        )
-        change.write.mode("overwrite").parquet(os.path.join(counts, f"batch={batch_id}"))
-        new.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
+    def changes(texts: DataFrame, sign: int) -> DataFrame:
+        found = _live(texts).select(F.explode(F.split("text", " ")).alias("word")).where(F.col("word") != "")
+        return found.groupBy("word").agg((F.count(F.lit(1)) * sign).alias("cnt"))
 
-    q = _writer(stream, checkpoint, available_now).foreachBatch(handle).start()
-    return _run(q, wait)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if documents.has(checkpoint, batch_id):
+            return
+        new = _last_versions(batch).persist()
+        stored = documents.read(new.select("object_key"))
+        known = stored.select(F.col("object_key").alias("known"), F.col("event_id").alias("last"))
+        late = F.col("object_key").eqNullSafe(F.col("known")) & (F.col("last") >= F.col("event_id"))
+        fresh = new.join(known, late, "left_anti")
+        replaced = stored.join(fresh.select(F.col("object_key").alias("k")), F.col("object_key").eqNullSafe(F.col("k")), "left_semi")
+        change = changes(fresh, 1).unionByName(changes(replaced, -1)).persist()
+        total = change.unionByName(words.read(change.select("word")).select("word", "cnt")).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+        words.commit(total.withColumn("commit", F.lit(words.manifest()["number"])), checkpoint, batch_id)
+        documents.commit(fresh, checkpoint, batch_id)
+        change.unpersist()
+        new.unpersist()
+
+    return _run(_writer(stream, checkpoint, available_now).foreachBatch(handle).start(), wait)
 
 
 def read_word_counts(spark: SparkSession, counts: str) -> DataFrame:
-    """Current word counts: the sum of all changes, words at 0 left out."""
-    deltas = _read_deltas(spark, counts, "word string, delta long")
-    total = deltas.groupBy("word").agg(F.sum("delta").alias("cnt"))
-    return total.where(F.col("cnt") > 0)
+    """Current word counts, words at 0 left out."""
+    return word_count_store(spark, counts).read().where(F.col("cnt") > 0).select("word", "cnt")
 
 
 # ------------------------------------------------------------ stream-stream join

@@ -14,7 +14,6 @@ import pyarrow.parquet as pq
 from table_checks import rows_of
 
 from millrace.plans import access_jobs, clickstream_jobs, upload_jobs
-from millrace.sources.text import relative_key
 from millrace.streaming import jobs as S
 
 
@@ -196,25 +195,3 @@ def test_a_time_in_the_far_future_makes_no_row_late(spark, tmp_path):
         S.start_buy_click_attribution(c, b, f"{run}/pairs", f"{run}/pairs-checkpoint")
         assert S.read_hourly_click_windows(spark, f"{run}/windows").count() == number + 1
         assert S.read_buy_click_attribution(spark, f"{run}/pairs").count() == number + 1
-
-
-def test_arriving_files_replace_texts_by_key(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    folder, run = tmp_path / "in", tmp_path / "run"
-    # Made-up uploads: a new version, an unreadable one, an empty file, and names with spaces and a plus sign.
-    uploads = [("1/a b.txt", b"The Cat sat"), ("1/x/c+d.txt", b"dogs"), ("2/a b.txt", b"Birds fly"), ("3/a b.txt", b"\xff\xfe"), ("3/e.txt", b"")]
-    for upto in (2, 5):
-        for name, body in uploads[:upto]:
-            (folder / name).parent.mkdir(parents=True, exist_ok=True)
-            if not (folder / name).exists():
-                (folder / name).write_bytes(body)
-        name = relative_key(F.col("path"), str(folder), encoded=False)
-        S.start_clean_files(
-            spark, str(folder), f"{run}/store", f"{run}/rejected", f"{run}/checkpoint",
-            F.regexp_replace(name, "^[0-9]+/", ""), F.regexp_extract(name, "^([0-9]+)/", 1).cast("int"), 1,
-        )
-    found = {r.object_key: r.text for r in S.read_clean_files(spark, f"{run}/store").collect()}
-    assert found == {"a b.txt": "birds fly", "x/c+d.txt": "dogs", "e.txt": ""}
-    assert [r.object_key for r in spark.read.parquet(f"{run}/rejected").collect()] == ["a b.txt"]
-    assert spark.read.parquet(f"{run}/store").where("object_key = 'e.txt'").count() == 1
