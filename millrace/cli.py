@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,12 @@ def _document_snapshot(spark: SparkSession, tables: str, out: str) -> None:
     sinks.write_table(upload_jobs.bad_uploads_job(spark, tables), f"{out}/unreadable")
 
 
+def _active_users(spark: SparkSession, tables: str, out: str) -> None:
+    """Adds the log to the daily summaries of earlier runs, and reports from all of them."""
+    access_jobs.add_active_users(access_jobs.access_log(spark, tables), f"{out}/daily", uuid.uuid4().hex)
+    sinks.write_table(access_jobs.active_users_by_period(spark, f"{out}/daily"), f"{out}/report")
+
+
 def formatted() -> dict[str, tuple[Job, Callable[[DataFrame, str], None]]]:
     """Jobs whose outputs have a format of their own: job -> (query, writer)."""
     return {
@@ -117,6 +124,7 @@ MULTI: dict[str, Callable[[SparkSession, str, str], None]] = {
     "ingest_reviews": _ingest_reviews,
     "clean_documents": _clean_documents,
     "document_snapshot": _document_snapshot,
+    "active_users_by_period": _active_users,
 }
 
 

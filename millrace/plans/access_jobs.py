@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import UNICODE_SPACE
 from millrace.operators.relational import count_by_key
+from millrace.operators.sketches import add_to_days, count_trailing, daily_store
 from millrace.plans.text_jobs import UNICODE_SPACE_SQL
+from millrace.session import scratch_dir
 from millrace.sources.tables import read_table
 
 
@@ -158,3 +160,32 @@ def user_retention_job(spark: SparkSession, tables: str) -> DataFrame:
     return active.select(
         "first_day", "days_after", cohort.alias("cohort"), "users", (F.col("users") / cohort).alias("retention")
     )
+
+
+ACTIVE_USERS_BY_PERIOD_SQL = """
+WITH seen AS (SELECT DISTINCT ts::DATE AS day, user_id FROM access_log WHERE user_id IS NOT NULL),
+days AS (SELECT DISTINCT day FROM seen)
+SELECT d.day, count(DISTINCT user_id) FILTER (WHERE s.day = d.day)::BIGINT AS users_1d,
+       count(DISTINCT user_id) FILTER (WHERE s.day > d.day - 7)::BIGINT AS users_7d,
+       count(DISTINCT user_id)::BIGINT AS users_30d
+FROM days d JOIN seen s ON s.day BETWEEN d.day - 29 AND d.day GROUP BY d.day
+"""
+
+
+def add_active_users(logs: DataFrame, folder: str, writer: str, batch: int = 0) -> None:
+    """Add the users of some requests to the daily summaries in ``folder``."""
+    store = daily_store(logs.sparkSession, folder)
+    add_to_days(store, logs, "user_id", F.to_date("ts"), writer, batch)
+
+
+def active_users_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and monthly active users of each day, from the stored summaries alone."""
+    counts = count_trailing(daily_store(spark, folder), {"users_1d": 1, "users_7d": 7, "users_30d": 30})
+    return counts.drop("name")
+
+
+def active_users_by_period_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Active users of the 1, 7 and 30 days up to each day, estimated within a few per cent."""
+    folder = scratch_dir(spark, "active_users")
+    add_active_users(access_log(spark, tables), folder, "log")
+    return active_users_by_period(spark, folder)
