@@ -7,6 +7,10 @@ text files, the full word count is four key-sharded files, per-rating and
 per-corpus reports get one folder each, ingest writes a typed table and a
 quarantine, and keyed tables are clustered by their key.  Jobs without a
 special format are written as Parquet.
+
+Raw files do as well as tables: with the logs as comma-separated files in
+``/data/raw/click_log/`` and ``/data/raw/buy_log/``, and text files in
+``/data/raw/text_lines/<corpus>/``, pass ``--tables /data/raw``.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from millrace.plans import (
 from millrace.session import build_session
 from millrace.sources import sinks
 from millrace.sources.logs import bad_buys, bad_clicks, ingest_log
-from millrace.sources.tables import read_table
+from millrace.sources.tables import BAD_LINES, read_table
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -157,11 +161,12 @@ def run(spark: SparkSession, job: str, tables: str, out: str) -> None:
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="millrace", description=__doc__.splitlines()[0])
     p.add_argument("job")
-    p.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
+    p.add_argument("--tables", required=True, help="folder of <name>.parquet tables, or of raw files in <name>/")
+    p.add_argument("--set-aside", action="store_true", help="set raw log lines aside that cannot be parsed, instead of failing")
     p.add_argument("--out", required=True, help="output folder (replaced)")
     p.add_argument("--master", default=None)
     args = p.parse_args(argv)
-    spark = build_session(args.master)
+    spark = build_session(args.master, **{BAD_LINES: "PERMISSIVE" if args.set_aside else "FAILFAST"})
     try:
         run(spark, args.job, args.tables, os.path.abspath(args.out) if "://" not in args.out else args.out)
     finally:

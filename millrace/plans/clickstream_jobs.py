@@ -23,6 +23,7 @@ from millrace.functions.time import (
     seconds_between,
     wall_clock,
 )
+from millrace.operators.numbering import number_in_groups
 from millrace.operators.relational import (
     ranked_top_k,
     share_of_total,
@@ -696,3 +697,37 @@ def revenue_by_last_click_category_job(spark: SparkSession, tables: str) -> Data
     credited = rows.withColumn("category", F.last("category", ignorenulls=True).over(before)).where("place = 1")
     sums = [F.sum(name).alias(name) for name in ("purchases", "units", "revenue")]
     return share_of_total(credited.groupBy("category").agg(*sums), "revenue")
+
+
+# ---------------------------------------------------------------- timeline
+
+SESSION_TIMELINE_SQL = _with(c=VALID_CLICKS_SQL, b=VALID_BUYS_SQL) + """
+, t AS (SELECT session_id, 'click' AS kind, ts, item_id, category, NULL::BIGINT AS price, NULL::BIGINT AS quantity FROM c
+  UNION ALL SELECT session_id, 'buy', ts, item_id, NULL, price, quantity FROM b)
+SELECT session_id, row_number() OVER (PARTITION BY session_id
+         ORDER BY ts, kind DESC, item_id, category NULLS FIRST, price, quantity)::BIGINT AS step,
+       kind, ts, item_id, category, price, quantity
+FROM t
+"""
+
+
+def session_timeline(raw_clicks: DataFrame, raw_buys: DataFrame, strict: bool = True) -> DataFrame:
+    """Every click and purchase of each session in order, numbered from 1.
+
+    At equal times clicks come before purchases, then the smaller item,
+    category, price and quantity.  An unusable row fails the job unless
+    ``strict`` is off; it is then left out, and ``bad_clicks`` and ``bad_buys``
+    give it with its reason.  Sessions of any length are numbered by many tasks.
+    """
+    nothing = F.lit(None).cast("long")
+    clicked = valid_clicks(raw_clicks, strict=strict).select(
+        "session_id", F.lit("click").alias("kind"), "ts", "item_id", "category", nothing.alias("price"), nothing.alias("quantity")
+    )
+    bought = valid_buys(raw_buys, strict=strict).select(
+        "session_id", F.lit("buy").alias("kind"), "ts", "item_id", F.lit(None).cast("string").alias("category"), "price", "quantity"
+    )
+    rows = clicked.unionByName(bought).withColumn("bought", F.col("kind") == "buy")
+    numbered = number_in_groups(rows, "session_id", ["ts", "bought", "item_id", "category", "price", "quantity"])
+    return numbered.select(
+        "session_id", (F.col("position") + 1).alias("step"), "kind", "ts", "item_id", "category", "price", "quantity"
+    )

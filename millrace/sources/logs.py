@@ -6,7 +6,7 @@ the reason, so that ``valid + bad == input`` always holds.  Validation is a
 set of column expressions evaluated in one pass; nothing is collected.
 
 The logs arrive either as Parquet tables with the raw columns or as
-headerless, unquoted comma-separated files (``read_clicks``/``read_buys``).
+headerless comma-separated files (``read_clicks``/``read_buys``).
 """
 
 from __future__ import annotations
@@ -39,19 +39,33 @@ BUY_RAW_SCHEMA = T.StructType(
 )
 
 
-def read_clicks(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, mode: str, quoted: bool) -> DataFrame:
+    options = {"mode": mode, "header": False}
+    if quoted:
+        options |= {"quote": '"', "escape": '"', "nullValue": r"\N", "multiLine": True}
+    else:
+        options["quote"] = ""
+    if mode == "PERMISSIVE":
+        schema = T.StructType([*schema.fields, T.StructField("malformed", T.StringType())])
+        options["columnNameOfCorruptRecord"] = "malformed"
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
+def read_clicks(spark: SparkSession, path: str, mode: str = "FAILFAST", quoted: bool = False) -> DataFrame:
     """Read a headerless click log written as ``session,ts,item,category`` lines.
 
-    There is no quoting.  With the default ``FAILFAST`` a row whose fields do
-    not parse as the schema fails the job; ``PERMISSIVE`` turns them into
-    nulls, which ``ingest_clicks`` then quarantines.
+    With the default ``FAILFAST`` a field that does not parse as the schema
+    fails a job that reads it.  ``PERMISSIVE`` turns such fields into nulls and keeps the
+    line as ``malformed``, so that ingest sets the row aside.  ``quoted`` reads
+    values in double quotes, which may hold commas and line breaks, and nulls
+    written as ``\\N``; a file is then read by one task.
     """
-    return spark.read.csv(path, schema=CLICK_RAW_SCHEMA, quote="", mode=mode, header=False)
+    return _read_csv(spark, path, CLICK_RAW_SCHEMA, mode, quoted)
 
 
-def read_buys(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
-    """Read a headerless purchase log written as ``session,ts,item,price,qty`` lines."""
-    return spark.read.csv(path, schema=BUY_RAW_SCHEMA, quote="", mode=mode, header=False)
+def read_buys(spark: SparkSession, path: str, mode: str = "FAILFAST", quoted: bool = False) -> DataFrame:
+    """Read a headerless purchase log written as ``session,ts,item,price,qty`` lines, as ``read_clicks`` does."""
+    return _read_csv(spark, path, BUY_RAW_SCHEMA, mode, quoted)
 
 
 def _reason(checks: list[tuple[Column, str]]) -> Column:
@@ -59,10 +73,25 @@ def _reason(checks: list[tuple[Column, str]]) -> Column:
     return F.nullif(F.concat_ws(", ", *(F.when(~ok, F.lit(name)) for ok, name in checks)), F.lit(""))
 
 
+def _parsed_checks(raw: DataFrame) -> list[tuple[Column, str]]:
+    """Rows read from text also say whether their line could be parsed."""
+    return [(F.col("malformed").isNull(), "malformed")] if "malformed" in raw.columns else []
+
+
+def _usable(checked: DataFrame, strict: bool) -> DataFrame:
+    """The rows that pass all checks; ``strict`` fails the job at the first other row."""
+    if not strict:
+        return checked.where(F.col("_reason").isNull())
+    row = F.to_json(F.struct(*[c for c in checked.columns if not c.startswith("_")]))
+    error = F.raise_error(F.concat(F.lit("unusable row ("), "_reason", F.lit("): "), row)).cast("boolean")
+    return checked.where(F.when(F.col("_reason").isNull(), True).otherwise(error))
+
+
 def _with_click_checks(raw: DataFrame) -> DataFrame:
     parsed = raw.withColumn("_ts", wall_clock("ts"))
     reason = _reason(
         [
+            *_parsed_checks(raw),
             (F.col("ts").isNotNull() & F.col("_ts").isNotNull(), "bad_ts"),
             (F.col("item_id").isNotNull(), "null_item"),
         ]
@@ -74,6 +103,7 @@ def _with_buy_checks(raw: DataFrame) -> DataFrame:
     parsed = raw.withColumn("_ts", wall_clock("ts"))
     reason = _reason(
         [
+            *_parsed_checks(raw),
             (F.col("ts").isNotNull() & F.col("_ts").isNotNull(), "bad_ts"),
             (F.col("item_id").isNotNull(), "null_item"),
             (F.col("price").isNotNull(), "null_price"),
@@ -85,15 +115,15 @@ def _with_buy_checks(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("_reason", reason)
 
 
-def valid_clicks(raw: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+def valid_clicks(raw: DataFrame, more: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Usable click rows, typed: ``session_id, ts TIMESTAMP_NTZ, item_id, category``.
 
     Repeated rows are kept.  ``ts`` is the wall-clock time as written.
-    Columns of ``raw`` named in ``more`` follow unchanged.
+    Columns of ``raw`` named in ``more`` follow unchanged.  With ``strict`` an
+    unusable row fails the job instead of being left out.
     """
     return (
-        _with_click_checks(raw)
-        .where(F.col("_reason").isNull())
+        _usable(_with_click_checks(raw), strict)
         .select("session_id", F.col("_ts").alias("ts"), "item_id", "category", *more)
     )
 
@@ -107,12 +137,11 @@ def bad_clicks(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_buys(raw: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+def valid_buys(raw: DataFrame, more: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Usable purchase rows, typed, with ``amount = price * quantity`` (64-bit)
-    and the columns of ``raw`` named in ``more``."""
+    and the columns of ``raw`` named in ``more``; ``strict`` as for clicks."""
     return (
-        _with_buy_checks(raw)
-        .where(F.col("_reason").isNull())
+        _usable(_with_buy_checks(raw), strict)
         .select(
             "session_id",
             F.col("_ts").alias("ts"),

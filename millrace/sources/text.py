@@ -16,6 +16,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "text")
 
 
+def read_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files below ``folder``: ``corpus`` (the first subfolder), ``path`` and ``text``.
+
+    Long files are read by several tasks.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    path = relative_key(F.col("_metadata.file_path"), folder)
+    return lines.select(F.substring_index(path, "/", 1).alias("corpus"), path.alias("path"), F.col("value").alias("text"))
+
+
 def relative_key(file_path: Column, root: str, encoded: bool = True) -> Column:
     """Object key of a file: its path relative to ``root``.
 
