@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 #: How text is cut into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces whose ids a task remembers before it starts afresh, and the longest one remembered.
+#: Pieces and pairs of tokens that a task remembers before it starts afresh, and the longest one remembered.
 REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
 
 
@@ -95,6 +95,8 @@ class BytePairCodec:
         """
         pair = (left, right)
         if pair not in self.fits:
+            if len(self.fits) >= REMEMBERED:
+                self.fits.clear()
             self.fits[pair] = self._border_holds(left, right)
         return self.fits[pair]
 

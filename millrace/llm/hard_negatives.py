@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from millrace.llm.numbering import number_rows
 from millrace.llm.sampling import drawn
+from millrace.operators.numbering import number_in_groups
 from millrace.session import ensure_checkpoint_dir
 
 #: Rows of a block of data, of a block of queries, and of a cell if all were alike.
@@ -148,7 +148,7 @@ def _packed(rows: DataFrame, books, block_rows: int, name: str) -> DataFrame:
             found.append([int(nearest_code(h, b)[0]) for h, b in zip(halves, _books_of(books.value, len(vector)))])
         return pd.Series(found, dtype=object)
 
-    rows = number_rows(rows.withColumn("codes", codes.asNondeterministic()("vector")), "size", ["codes", "id"])
+    rows = number_in_groups(rows.withColumn("codes", codes.asNondeterministic()("vector")), "size", ["codes", "id"])
     rows = rows.withColumn(name, F.floor(F.col("position") / block_rows))
 
     def pack(block: pd.DataFrame) -> pd.DataFrame:

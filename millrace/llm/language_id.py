@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.sampling import drawn
@@ -74,21 +74,24 @@ class _WordScores(dict):
 
 
 def _frequencies(counts: DataFrame, most: int, languages: list[str]) -> tuple[list[str], np.ndarray]:
-    """The ``most`` frequent items of (item, lang, n) and their smoothed log frequencies per language."""
+    """The ``most`` frequent items of each language in (item, lang, n), and all their smoothed log frequencies."""
+    counts = counts.checkpoint()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "item"))
+    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= most).select("item").distinct()
     by_language = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
-    row = [F.coalesce(F.element_at("by_lang", F.lit(lang)), F.lit(0)).cast("double") for lang in languages]
+    row = [F.coalesce(F.element_at("by_lang", F.lit(lang)), F.lit(0)).cast("float") for lang in languages]
     top = (
-        counts.groupBy("item")
-        .agg(F.sum("n").alias("total"), by_language.alias("by_lang"))
-        .orderBy(F.desc("total"), "item")
-        .limit(most)
+        counts.join(frequent, "item", "left_semi")
+        .groupBy("item")
+        .agg(by_language.alias("by_lang"))
         .select("item", F.array(*row).alias("n"))
         .toArrow()
+        .sort_by("item")
     )
     if not top.num_rows:
-        return [], np.zeros((0, len(languages)))
-    table = top["n"].combine_chunks().flatten().to_numpy().reshape(top.num_rows, -1) + 0.1
-    return top["item"].to_pylist(), np.log(table / table.sum(axis=0))
+        return [], np.zeros((0, len(languages)), np.float32)
+    table = top["n"].combine_chunks().flatten().to_numpy().reshape(top.num_rows, -1) + np.float32(0.1)
+    return top["item"].to_pylist(), np.log(table / table.sum(axis=0, dtype=float)).astype(np.float32)
 
 
 def train(
@@ -97,16 +100,16 @@ def train(
     text_col: str = "text",
     lang_col: str = "lang",
     max_documents: int = 20_000,
-    max_words: int = 50_000,
-    max_grams: int = 20_000,
+    max_words: int = 20_000,
+    max_grams: int = 5_000,
 ) -> LanguageModel:
     """Learn from documents whose text and language are not null.
 
     About ``max_documents`` of each language at most are used, drawn by a hash
     of the id, each with its whole text, so that a rare language is learnt
-    however many documents the others have.  The ``max_words`` most frequent words and,
-    of each length, the ``max_grams`` most frequent n-grams are kept, which
-    bounds the model.  Without such documents the model knows no language.
+    however many documents the others have.  Of each language the ``max_words``
+    most frequent words and, of each length, the ``max_grams`` most frequent
+    n-grams are kept, which bounds the model.  Without such documents the model knows no language.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
@@ -115,7 +118,7 @@ def train(
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     words = (
-        rows.join(F.broadcast(sizes), "lang")
+        rows.join(sizes, "lang")
         .where(drawn("id", max_documents, F.col("documents")))
         .select("lang", F.explode(letters).alias("item"))
         .groupBy("item", "lang")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.numbering import number_rows
+from millrace.operators.numbering import number_in_groups
 from millrace.session import ensure_checkpoint_dir
 
 FAN_OUT = 3
@@ -146,12 +146,12 @@ def verify(
     ensure_checkpoint_dir(rows.sparkSession)
     leaves = rows.select(
         F.col(group_col).alias("tree"), F.col(id_col).alias("id"), F.col(digest_col).alias("digest"), F.col(now_col).alias("now")
-    )
-    blocks = _store_blocks(number_rows(leaves, "tree", ["id", "digest"]), levels)
+    ).checkpoint()  # sorting reads its input twice, and texts are to be digested once
+    blocks = _store_blocks(number_in_groups(leaves, "tree", ["id", "digest"]), levels)
     above = _above(blocks, levels).checkpoint()
     # One row per group: the trees of the groups become the leaves of the last tree.
     groups = above.where(F.col("_block") == 0).select(F.col("_tree").alias("group"), F.col("top").alias("digest"))
-    last = number_rows(groups.withColumn("tree", F.lit(0)), "tree", ["group"])
+    last = number_in_groups(groups.withColumn("tree", F.lit(0)), "tree", ["group"])
     last = _paths(last.drop("group"), levels).join(last.select("group", F.col("position").alias("_at")), F.col("position") == F.col("_at"))
     last = last.select("group", F.col("path").alias("group_path"), F.col("top").alias("manifest")).checkpoint()
     above = above.join(last, F.col("_tree").eqNullSafe(F.col("group"))).select(

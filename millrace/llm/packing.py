@@ -8,7 +8,6 @@ they were pieces.  Only underfull sequences move, and only their piece lists.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -24,17 +23,14 @@ from millrace.session import ensure_checkpoint_dir
 
 #: Partitions whose underfull sequences meet in one partition of the next round.
 FAN_IN = 8
-#: Underfull sequences that a partition passes on at most; fuller ones beyond that are final.
-MAX_OPEN = 50_000
 
 
-def load_encoder(path: str) -> tiktoken.Encoding:
-    """A fast encoder with the vocabulary of a ``tokenizers`` JSON file and equal ids."""
-    codec = BytePairCodec(path)
+def load_encoder(codec: BytePairCodec) -> tiktoken.Encoding:
+    """A fast encoder with the vocabulary of a codec and equal ids."""
     special = codec.special
     ranks = {token: i for i, token in codec.bytes_of.items() if i not in special.values()}
     return tiktoken.Encoding(
-        os.path.basename(path), pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens=special
+        "byte_bpe", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens=special
     )
 
 
@@ -56,11 +52,19 @@ def cut_documents(
     name = share_tokenizer(docs, tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(SparkFiles.get(name))
+        codec = BytePairCodec(SparkFiles.get(name))
+        encoder = load_encoder(codec)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encoder.encode(text, allowed_special="all")
+            except ValueError:  # its pattern gives up on very long runs of white space
+                return codec.encode(text)
+
         for batch in batches:
             rows = []
             for row, text in enumerate(batch[text_col]):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text or ""), end_id], "<u4")
                 first = len(ids) % capacity or capacity
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
@@ -108,16 +112,22 @@ def pack(pieces: DataFrame, capacity: int = 1024, slack: int = 4) -> DataFrame:
     Adds ``sequence_id`` and ``offset``; sequences have no gaps.  A sequence
     with at most ``slack`` free tokens is final.  The number of rounds grows
     with the logarithm of the number of partitions.
+
+    Two open sequences of one partition never fit together, so at most one of
+    them is half empty.  Only such a sequence can be put into another, and so
+    no more sequences than there are partitions can ever take one in: each
+    partition passes on that many, its emptiest, and the others are final.
+    Repeated pieces are packed like any others; a null length counts as 0.
     """
     ensure_checkpoint_dir(pieces.sparkSession)
     # Pieces are stored once: packing must see the same rows when a task is repeated.
     pieces = pieces.drop("sequence_id", "offset")
     pieces = pieces.withColumn("_item", F.monotonically_increasing_id()).checkpoint()
     item = F.struct(F.col("_item").alias("item"), F.lit(0).cast("long").alias("offset"))
-    bins = pieces.select(F.col("length").alias("used"), F.array(item).alias("items"))
+    bins = pieces.select(F.coalesce("length", F.lit(0)).alias("used"), F.array(item).alias("items"))
     schema = "used long, items array<struct<item: long, offset: long>>, final boolean"
 
-    def merge(last: bool):
+    def merge(last: bool, most_open: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sizes: list[int] = []
             contents: list[tuple[np.ndarray, np.ndarray]] = []
@@ -130,9 +140,9 @@ def pack(pieces: DataFrame, capacity: int = 1024, slack: int = 4) -> DataFrame:
                 return
             where, left = best_fit(np.array(sizes), capacity)
             final = (left <= slack) | last
-            if np.count_nonzero(~final) > MAX_OPEN:
+            if np.count_nonzero(~final) > most_open:
                 fullest = np.argsort(np.where(final, -1, left), kind="stable")
-                final[fullest[: len(left) - MAX_OPEN]] = True
+                final[fullest[: len(left) - most_open]] = True
             order = np.argsort(where, kind="stable")
             starts = np.searchsorted(where[order], np.arange(len(left) + 1))
             for first in range(0, len(left), 10_000):
@@ -151,7 +161,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, slack: int = 4) -> DataFrame:
     finished = []
     partitions = bins.rdd.getNumPartitions()
     while True:
-        packed = bins.mapInPandas(merge(partitions <= 1), schema).checkpoint()
+        packed = bins.mapInPandas(merge(partitions <= 1, partitions), schema).checkpoint()
         finished.append(packed.where("final").select("items"))
         if partitions <= 1:
             break

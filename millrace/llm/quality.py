@@ -66,7 +66,7 @@ def _describe_one(data: np.ndarray) -> np.ndarray:
         return np.zeros(len(FEATURES))
     lengths, hashes = ends - starts, np.sort(hash_words(data, starts))
     runs = np.diff(np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1], True]))
-    chars = upper + lower + digit + common + symbol + bracket + high
+    chars = max(upper + lower + digit + common + symbol + bracket + high, 1)  # none in a text of backticks
     first, last = data[starts], data[ends - 1]
     repeated = np.count_nonzero((first[1:] == first[:-1]) & (lengths[1:] == lengths[:-1]))
     return np.array([

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from millrace.llm import language_id, quality, toxicity
@@ -36,6 +37,15 @@ def test_rare_language_is_learnt_beside_a_frequent_one(spark):
     assert model.languages == ["de", "en"]
 
 
+def test_every_language_keeps_its_words(spark):
+    # 50 made-up languages; each has texts of five words of its own, the first far more than the last.
+    known = [(100 * i + j, " ".join(f"{chr(97 + i // 10)}{chr(97 + i % 10)}{c}" for c in "vwxyz"), f"l{i:02}") for i in range(50) for j in range(100 - 2 * i)]
+    model = language_id.train(spark.createDataFrame(known, "doc_id long, text string, lang string"), max_words=5, max_grams=5)
+    assert len(model.words) == 250
+    found = language_id.identify(spark.createDataFrame(known, "doc_id long, text string, lang string"), model)
+    assert found.where("lang != lang_pred").count() == 0
+
+
 def test_unseen_words_back_off_to_their_letters(spark):
     known = [(1, "nation station ration", "en"), (2, "freiheit einheit hoheit", "de")]
     model = language_id.train(spark.createDataFrame(known, "doc_id long, text string, lang string"))
@@ -55,6 +65,16 @@ def test_quality_of_odd_texts(spark):
     assert [r.score for r in found] == [0.5] * len(ODD)
 
 
+def test_one_odd_text_spoils_no_feature():
+    texts = [f"Word{i} and {'more ' * (i % 9)}words {i}." for i in range(300)]
+    labels = np.arange(300) % 9 > 4
+    plain = quality.fit(quality.describe(pa.array(texts)), labels.astype(float))
+    with_odd = quality.fit(quality.describe(pa.array([*texts, "```", "\x01\x02"])), np.append(labels, [0, 0]).astype(float))
+    assert all(np.isfinite(edges).all() for edges in with_odd.edges + with_odd.coarse)
+    features = quality.describe(pa.array(texts))
+    assert np.abs(plain.score(features) - with_odd.score(features)).max() < 0.1
+
+
 def test_small_share_of_a_large_table_still_teaches(spark):
     labelled = spark.range(8_000_000).select(F.col("id").alias("doc_id"), F.lit("words").alias("text"), F.lit(1).alias("quality"))
     assert quality.train(labelled, max_documents=7).bias > 0

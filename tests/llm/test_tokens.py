@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from millrace.llm import bpe, packing
+from millrace.llm.queries import encode_documents
+from millrace.sources.tables import read_table
 
 TEXTS = [
     None, "", " ", "plain words", "don't  stop\n\n\tnow ", "a<|endoftext|>b <|endoftext|>", "日本語 🙂🙂é", "\x00\x01",
@@ -46,6 +49,21 @@ def test_encoded_documents(docs, path):
     assert counts == {(r.doc_id, len(r.ids)) for r in found}
 
 
+def test_digests_of_documents(spark, odd, path):
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    wanted = set()
+    for row in read_table(spark, odd, "documents").collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        listed = ",".join(map(str, ids))
+        wanted.add((row.doc_id, len(ids), sha256(listed.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()))
+    found = encode_documents(spark, odd)
+    assert {tuple(r) for r in found.collect()} == wanted
+    assert [t for _, t in found.dtypes] == ["bigint", "bigint", "string", "string"]
+
+
 def test_packed_pieces_hold_all_documents(docs, path):
     found = packing.pack(packing.cut_documents(docs, path, capacity=64), capacity=64).toPandas()
     ids = bpe.BytePairCodec(path)
@@ -62,6 +80,23 @@ def test_packed_pieces_hold_all_documents(docs, path):
     assert filled.max() <= 64
 
 
+def test_very_long_white_space_is_packed(spark, path):
+    text = "a" + " " * 2_000_000 + "b\n\n"
+    found = packing.cut_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).toPandas()
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
+    assert found.length.sum() == len(ids)
+    for p in found.itertuples():
+        assert zlib.crc32(ids[p.start : p.start + p.length].tobytes()) == p.ids_crc32
+
+
+def test_null_lengths_and_repeated_pieces_are_packed(spark):
+    pieces = spark.createDataFrame([(1, 700), (1, 700), (2, None), (None, 300)], "id long, length long")
+    found = packing.pack(pieces).collect()
+    assert len(found) == 4 and len({(r.sequence_id, r.offset) for r in found if r.length}) == 3
+
+
 def test_packing_wastes_little_over_many_partitions(spark):
     pieces = spark.range(20_000, numPartitions=20).selectExpr("id", "1 + pmod(xxhash64(id), 900) as length")
     found = packing.pack(pieces).toPandas()
