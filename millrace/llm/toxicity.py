@@ -100,28 +100,32 @@ def fit(
 
 
 def train(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
     max_documents: int = 5_000,
     significance: float = 3.5,
 ) -> ToxicityModel:
-    """Learn from texts labelled 1 (toxic) or 0; rows with another label or none take no part.
+    """Learn from the texts that ``labels`` (id, label) calls 1 (toxic) or 0; other labels take no part.
 
     About ``max_documents`` of each label at most are used, drawn by a hash of
     the id, each with its whole text; they are weighted so that the scores
     still follow the shares of the whole table.  Texts are turned into buckets
     where they are, and the driver gets only the telling buckets of the drawn
-    documents.  Without labelled documents every text scores 0.5.
+    documents.  An id with several labels is toxic if one of them says so.
+    Without labelled documents every text scores 0.5.
     """
-    ensure_checkpoint_dir(labelled.sparkSession)
-    rows = labelled.select(
-        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), letters_of(text_col).alias("letters")
-    ).where(F.col("label").isin(0, 1))
-    found = {0: 1, 1: 1} | {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ensure_checkpoint_dir(docs.sparkSession)
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    labels = labels.groupBy("id").agg(F.max("label").alias("label")).checkpoint()
+    found = {0: 1, 1: 1} | {r["label"]: r["n"] for r in labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     of_label = F.when(F.col("label") == 1, F.lit(found[1])).otherwise(F.lit(found[0]))
-    sample = rows.where(drawn("id", max_documents, of_label)).repartition("id").checkpoint()
+    # The drawn labels are few whatever the tables hold, so texts stay where they are until they are chosen.
+    chosen = F.broadcast(labels.where(drawn("id", max_documents, of_label)))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
+    sample = texts.select("id", "label", letters_of("text").alias("letters")).repartition("id").checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holding = np.zeros((2, BUCKETS), np.int64)
@@ -143,7 +147,7 @@ def train(
     toxic[counts["bucket"].to_numpy()] = counts["toxic"].to_numpy()
     drawn_of = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     ratios = log_count_ratios(toxic, clean, drawn_of.get(1, 0), drawn_of.get(0, 0), significance)
-    telling = labelled.sparkSession.sparkContext.broadcast(ratios != 0)
+    telling = docs.sparkSession.sparkContext.broadcast(ratios != 0)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

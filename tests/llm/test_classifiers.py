@@ -112,7 +112,8 @@ def test_toxicity_of_odd_texts(spark):
     known = [(i, f"what a nice day number {i} it is", 0) for i in range(60)]
     known += [(100 + i, f"what a grubnik day number {i} it is", 1) for i in range(30)]
     known += [(200, None, 1), (201, "", 0), (202, "```", 1), (203, "a grubnik", None), (None, "fine", 0), (204, "fine", 7)]
-    model = toxicity.train(spark.createDataFrame(known, "doc_id long, text string, toxic int"))
+    table = spark.createDataFrame(known, "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table.select("doc_id", "toxic").unionByName(table.limit(3).select("doc_id", "toxic")))
     long = "it is a nice day " * 100_000
     docs = [*ODD, (10, "GRUBNIK!!!"), (11, long), (12, long + "grubnik"), (13, "```"), (10, "GRUBNIK!!!")]
     table = spark.createDataFrame([(*r, "x") for r in docs], "doc_id long, text string, score string")
@@ -125,9 +126,9 @@ def test_toxicity_of_odd_texts(spark):
 
 def test_toxicity_without_labels_or_with_one_kind(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
-    none = toxicity.train(docs.withColumn("toxic", F.lit(None).cast("int")))
+    none = toxicity.train(docs, docs.withColumn("toxic", F.lit(None).cast("int")))
     assert [r.score for r in toxicity.score(docs, none).collect()] == [0.5, 0.5]
-    clean = toxicity.train(docs.withColumn("toxic", F.lit(0)))
+    clean = toxicity.train(docs, docs.withColumn("toxic", F.lit(0)))
     assert all(r.score < 0.5 for r in toxicity.score(docs, clean).collect())
     assert toxicity.score(docs.limit(0), clean).count() == 0
 
