@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import ensure_checkpoint_dir
+from millrace.session import ensure_checkpoint_dir, stored
 
 
 def link_components(links: DataFrame) -> DataFrame:
@@ -38,14 +38,15 @@ def link_components(links: DataFrame) -> DataFrame:
             return edges.withColumnRenamed("to", "component")
         state = new_state
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        smallest = both.groupBy("node").agg(F.min("to").alias("low"))
+        smallest = stored(both.groupBy("node").agg(F.min("to").alias("low")))
         large = (
             both.join(smallest, "node")
             .where(F.col("to") > F.col("node"))
             .select(F.col("to").alias("node"), F.least("low", "node").alias("to"))
             .distinct()
+            .checkpoint()
         )
-        smallest = large.groupBy("node").agg(F.min("to").alias("low"))
+        smallest = stored(large.groupBy("node").agg(F.min("to").alias("low")))
         small = large.join(smallest, "node").where(F.col("to") != F.col("low"))
         edges = (
             small.select(F.col("to").alias("node"), F.col("low").alias("to"))
@@ -63,7 +64,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(memberships.sparkSession)
     memberships = memberships.select("g", "i").checkpoint()
-    first = memberships.groupBy("g").agg(F.min("i").alias("a"))
+    first = stored(memberships.groupBy("g").agg(F.min("i").alias("a")))
     links = memberships.join(first, "g").select("a", F.col("i").alias("b"))
     found = link_components(links).withColumnRenamed("node", "i")
     items = memberships.select("i").distinct()

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.relational import ranked_top_k
+from millrace.session import stored
 
 
 def baskets(df: DataFrame, group: str, item: str) -> DataFrame:
@@ -37,7 +38,7 @@ def item_support(b: DataFrame) -> DataFrame:
 
 
 def _blocks(b: DataFrame, block_items: int) -> DataFrame:
-    size = b.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / block_items).alias("nblk"))
+    size = stored(b.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / block_items).alias("nblk")))
     return b.join(size, "g").select("g", "i", F.pmod(F.xxhash64("i"), F.col("nblk")).alias("blk"), "nblk")
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import stored
+
 
 def jaccard_pairs(sets: DataFrame, threshold_num: int = 4, threshold_den: int = 5) -> DataFrame:
     """Pairs ``(ida, idb, jaccard)`` with ``ida < idb`` and Jaccard at least
@@ -23,7 +25,7 @@ def jaccard_pairs(sets: DataFrame, threshold_num: int = 4, threshold_den: int =
     """
     t_num, t_den = threshold_num, threshold_den
     members = sets.select("id", F.explode("toks").alias("tok"))
-    freq = members.groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
+    freq = stored(members.groupBy("tok").agg(F.count(F.lit(1)).alias("f")))
     ranked = members.join(freq, "tok").groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("f", "tok"))).alias("ordered")
     )

@@ -9,7 +9,7 @@ from millrace.functions.text import UNICODE_SPACE
 from millrace.operators.relational import count_by_key
 from millrace.operators.sketches import add_to_days, count_trailing, daily_store
 from millrace.plans.text_jobs import UNICODE_SPACE_SQL
-from millrace.session import scratch_dir
+from millrace.session import scratch_dir, stored
 from millrace.sources.tables import read_table
 
 
@@ -127,7 +127,7 @@ def checkout_funnel_job(spark: SparkSession, tables: str) -> DataFrame:
         rows = log.where(F.col("page") == name)
         if reached is not None:
             rows = rows.join(reached, "user_id").where(F.col("ts") > F.col("since"))
-        reached = rows.groupBy("user_id").agg(F.min("ts").alias("since"))
+        reached = stored(rows.groupBy("user_id").agg(F.min("ts").alias("since")))
         users = reached.agg(F.count(F.lit(1)).alias("users"))
         users = users.select(F.lit(step).alias("step"), F.lit(name).alias("page"), "users")
         steps = users if steps is None else steps.unionByName(users)

@@ -15,7 +15,7 @@ from millrace.functions.text import STOP_WORDS, kept_tokens
 from millrace.operators.relational import best_per_group, number_rows, ranked_top_k, top_k_per_group
 from millrace.operators.text import word_count
 from millrace.plans.text_jobs import UNICODE_SPACE_SQL
-from millrace.session import ensure_checkpoint_dir
+from millrace.session import ensure_checkpoint_dir, stored
 from millrace.sources.collections import PRODUCT_SCHEMA, REVIEW_SCHEMA, dedupe_products, distinct_reviews
 from millrace.sources.tables import read_table
 
@@ -507,7 +507,7 @@ def tfidf_top_terms_per_product_job(
     per_product = r.groupBy("asin").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     n_docs = per_product.agg(F.count(F.lit(1))).scalar()
     totals = counts.groupBy("asin").agg(F.sum("cnt").alias("total"))
-    doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    doc_freq = stored(counts.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
     big = per_product.where(F.col("n") >= min_reviews)
     scored = (
         counts.join(big.select("asin"), "asin", "left_semi")
@@ -625,8 +625,8 @@ def review_facts(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
     Reviews of products that the catalogue lacks stay, marked by ``in_catalogue``.
     """
-    catalogue = dedupe_products(products).select(
-        "asin", F.lit(True).alias("found"), "title", "brand", "price", "categories"
+    catalogue = stored(
+        dedupe_products(products).select("asin", F.lit(True).alias("found"), "title", "brand", "price", "categories")
     )
     return distinct_reviews(reviews).join(catalogue, "asin", "left").select(
         "reviewer_id",

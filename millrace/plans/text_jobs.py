@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import STOP_WORDS, kept_tokens, raw_pieces
 from millrace.operators import text as T
 from millrace.operators.relational import ranked_top_k
-from millrace.session import scratch_dir
+from millrace.session import scratch_dir, stored
 from millrace.sources.tables import read_table
 
 _STOP_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
@@ -262,7 +262,8 @@ def inverted_index(lines: DataFrame) -> DataFrame:
         .groupBy("word", "path")
         .agg(F.count(F.lit(1)).alias("cnt"), F.count_if("first").alias("lines"), F.min("line_no").alias("first_line"))
     )
-    return files.join(files.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word")
+    files = stored(files)
+    return files.join(stored(files.groupBy("word").agg(F.count(F.lit(1)).alias("files"))), "word")
 
 
 def inverted_index_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -273,5 +274,5 @@ def inverted_index_job(spark: SparkSession, tables: str) -> DataFrame:
     """
     path = scratch_dir(spark, "inverted-index")
     index = inverted_index(_lines(spark, tables))
-    index.repartitionByRange("word").sortWithinPartitions("word", "path").write.parquet(path)
+    index.repartitionByRange("word", "path").sortWithinPartitions("word", "path").write.parquet(path)
     return spark.read.parquet(path)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "millrace", **conf: str) -> SparkSession:
@@ -59,3 +59,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder unless it has one."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """A copy in the shared folder, for a table with one row per key that is then joined on this key.
+
+    Spark splits the partition of a hot key only if both sides of the join come
+    straight from a shuffle, which the result of an aggregation does not.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
