@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from millrace.llm.exact_dedup import choose_survivors
 from millrace.llm.words import hash_words, inside, mix, row_slices, text_buffer, windows, word_bounds
 from millrace.operators.graph import link_components
-from millrace.session import ensure_checkpoint_dir
+from millrace.session import ensure_checkpoint_dir, stored
 
 SHINGLE = 5
 #: Each band has slots of its own: bands that share slots tend to miss a pair together.
@@ -205,7 +205,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     firsts = copies.where(F.col("kept") & F.col("id").isNotNull()).select("id")
     keys = sketches.select("id", F.explode("bands").alias("key"))
     centres = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a != last")
-    candidates = keys.join(centres.select("key", "a"), "key").select("a", F.col("id").alias("b"))
+    candidates = keys.join(stored(centres.select("key", "a")), "key").select("a", F.col("id").alias("b"))
     families = link_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("family"))
     names = families.select("family").distinct().select(F.col("family").alias("id"), "family")
     members = families.unionByName(names).join(firsts, "id")

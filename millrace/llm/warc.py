@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import ensure_checkpoint_dir, scratch_dir
+from millrace.session import ensure_checkpoint_dir, scratch_dir, stored
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
@@ -183,7 +183,7 @@ def write_bundles(
         .where("n > 1")
         .select("digest", "first")
     )
-    rows = rows.join(first, "digest", "left").select(
+    rows = rows.join(stored(first), "digest", "left").select(
         "id", "url", "payload", "digest", "first", F.coalesce(F.col("id") != F.col("first"), F.lit(False)).alias("revisit")
     )
 
