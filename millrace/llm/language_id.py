@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.sampling import drawn
+from millrace.operators.relational import top_k_per_group
 from millrace.session import ensure_checkpoint_dir
 
 LETTERS = regex.compile(r"\p{L}+")
@@ -76,8 +77,7 @@ class _WordScores(dict):
 def _frequencies(counts: DataFrame, most: int, languages: list[str]) -> tuple[list[str], np.ndarray]:
     """The ``most`` frequent items of each language in (item, lang, n), and all their smoothed log frequencies."""
     counts = counts.checkpoint()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "item"))
-    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= most).select("item").distinct()
+    frequent = top_k_per_group(counts, ["lang"], [F.desc("n"), F.asc("item")], most, spread=F.col("item")).select("item").distinct()
     by_language = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
     row = [F.coalesce(F.element_at("by_lang", F.lit(lang)), F.lit(0)).cast("float") for lang in languages]
     top = (
@@ -118,7 +118,8 @@ def train(
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     words = (
-        rows.join(sizes, "lang")
+        # One row per language, as many as the model has columns; texts stay where they are.
+        rows.join(F.broadcast(sizes), "lang")
         .where(drawn("id", max_documents, F.col("documents")))
         .select("lang", F.explode(letters).alias("item"))
         .groupBy("item", "lang")
