@@ -79,15 +79,6 @@ def normalize_text(text: Column | str, dialect: str = "ascii") -> Column:
     return F.regexp_replace(F.lower(t), f"[^a-z{sep}]", "")
 
 
-def normalize_token(token: Column | str, dialect: str = "ascii") -> Column:
-    """Normalise one token: lowercase and delete all but ASCII letters."""
-    _check(dialect)
-    t = _col(token)
-    if dialect == "ascii":
-        return F.lower(F.regexp_replace(t, "[^A-Za-z]", ""))
-    return F.regexp_replace(F.lower(t), "[^a-z]", "")
-
-
 def tokenize(text: Column | str, dialect: str = "ascii") -> Column:
     """Split raw text on runs of separators; pieces are not normalised.
 

@@ -44,8 +44,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Each file under ``path`` whole, as ``(key, text)``.
 
     ``key`` is the file's path relative to ``path``.  A document is one row,
-    so it must fit in a task's memory; count very large files with
-    ``read_lines`` instead.  Zero-byte files and names starting with ``_`` or
+    so it must fit in a task's memory; ``millrace.sources.files`` reads larger
+    ones in parts.  Zero-byte files and names starting with ``_`` or
     ``.`` are skipped by Spark's file source.
     """
     df = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
