@@ -6,7 +6,8 @@ Each job writes what its consumers read: ranked reports are single ordered
 text files, the full word count is four key-sharded files, per-rating and
 per-corpus reports get one folder each, ingest writes a typed table and a
 quarantine, and keyed tables are clustered by their key.  Jobs without a
-special format are written as Parquet.
+special format are written as Parquet.  Jobs that learn write their model, its
+quality on held-out rows and their results into a new folder.
 
 Raw files do as well as tables: with the logs as comma-separated files in
 ``/data/raw/click_log/`` and ``/data/raw/buy_log/``, and text files in
@@ -23,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.models import purchases, recommendations
 from millrace.plans import (
     access_jobs,
     clickstream_jobs,
@@ -88,6 +90,15 @@ def _active_users(spark: SparkSession, tables: str, out: str) -> None:
     sinks.write_table(access_jobs.active_users_by_period(spark, f"{out}/daily"), f"{out}/report")
 
 
+def _purchases(spark: SparkSession, tables: str, out: str) -> None:
+    log, bought = clickstream_jobs.clicks(spark, tables), clickstream_jobs.buys(spark, tables)
+    purchases.predict_held_out(log, bought, out)
+
+
+def _recommendations(spark: SparkSession, tables: str, out: str) -> None:
+    recommendations.recommend_and_test(review_jobs.reviews(spark, tables), out)
+
+
 def formatted() -> dict[str, tuple[Job, Callable[[DataFrame, str], None]]]:
     """Jobs whose outputs have a format of their own: job -> (query, writer)."""
     return {
@@ -129,6 +140,8 @@ MULTI: dict[str, Callable[[SparkSession, str, str], None]] = {
     "clean_documents": _clean_documents,
     "document_snapshot": _document_snapshot,
     "active_users_by_period": _active_users,
+    "purchase_prediction": _purchases,
+    "reviewer_recommendations": _recommendations,
 }
 
 
@@ -163,7 +176,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("job")
     p.add_argument("--tables", required=True, help="folder of <name>.parquet tables, or of raw files in <name>/")
     p.add_argument("--set-aside", action="store_true", help="set raw log lines aside that cannot be parsed, instead of failing")
-    p.add_argument("--out", required=True, help="output folder (replaced)")
+    p.add_argument("--out", required=True, help="output folder (replaced, but for models)")
     p.add_argument("--master", default=None)
     args = p.parse_args(argv)
     spark = build_session(args.master, **{BAD_LINES: "PERMISSIVE" if args.set_aside else "FAILFAST"})
