@@ -79,7 +79,8 @@ def test_search_equals_brute_force(spark, monkeypatch):
     values[50:60] = values[40]
     rows = [(i, v.tolist(), "x") for i, v in enumerate(values)]
     odd = [(1000, None, "x"), (1010, [1, None, 2, 3, 4, 5], "x"), (1020, [1, 2], "x"), (None, [1] * 6, "x")]
-    vectors = spark.createDataFrame(rows + odd, "id long, vector array<long>, size string")
+    # Repeated rows, a query among them, count once.
+    vectors = spark.createDataFrame(rows + odd + rows[40:45], "id long, vector array<long>, size string")
     found = topk.search(vectors, vectors.where("id % 10 = 0"), 5).collect()
     wanted = set()
     for q in range(0, 900, 10):
@@ -91,6 +92,28 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert topk.search(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_far_blocks_are_never_searched(spark, monkeypatch):
+    """On clustered vectors, the scores of the first block rule out most others."""
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(topk, "DATA_BLOCK", 100)
+    draw = np.random.default_rng(5)
+    centres = np.eye(12, dtype=int) * 1000
+    values = np.repeat(centres, 200, axis=0) + draw.integers(-9, 9, (2400, 12))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "id long, vector array<long>")
+    kept = []
+    plain = topk.remaining
+    monkeypatch.setattr(topk, "remaining", lambda all_, *more: kept.append((all_.count(), plain(all_, *more))) or kept[0][1])
+    found = topk.search(vectors, vectors.where("id % 20 = 0"), 3).collect()
+    scores = values[::20] @ values.T
+    scores[np.arange(120), np.arange(0, 2400, 20)] = -(10**9)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    assert {(r.query_id, r["rank"], r.id) for r in found} == {
+        (q * 20, rank + 1, int(i)) for q, row in enumerate(best) for rank, i in enumerate(row)
+    }
+    meetings, rest = kept[0]
+    assert meetings >= 12 * 24 and rest.count() < meetings / 4
+
+
 def test_trees_skip_far_data():
     draw = np.random.default_rng(4)
     near, far = draw.normal(0, 1, (2000, 8)) + 50, draw.normal(0, 1, (2000, 8)) - 50
