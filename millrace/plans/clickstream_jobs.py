@@ -158,6 +158,64 @@ def hourly_revenue_per_day_job(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+ESTIMATED_DAILY_REVENUE_SQL = _with(b=VALID_BUYS_SQL) + """
+, u AS (SELECT item_id, list_sort(list(price))[(count(*) + 1) // 2] AS usual
+        FROM b WHERE price > 0 AND quantity > 0 GROUP BY item_id),
+j AS (SELECT CAST(ts AS DATE) AS day, price > 0 AND quantity > 0 AS priced, usual, amount
+      FROM b LEFT JOIN u USING (item_id))
+SELECT day, count(*)::BIGINT AS purchases, count(*) FILTER (priced)::BIGINT AS priced,
+       count(*) FILTER (NOT priced AND usual IS NOT NULL)::BIGINT AS estimated,
+       count(*) FILTER (NOT priced AND usual IS NULL)::BIGINT AS unknown,
+       coalesce(sum(amount) FILTER (priced), 0)::BIGINT AS recorded_revenue,
+       (coalesce(sum(amount) FILTER (priced), 0) + coalesce(sum(usual) FILTER (NOT priced), 0))::BIGINT
+           AS estimated_revenue
+FROM j GROUP BY day
+"""
+
+
+def usual_prices(buy_rows: DataFrame) -> DataFrame:
+    """The lower median price (``usual``) of each item, over purchases with a price and a quantity.
+
+    Purchases are counted per price first, so only an item's distinct prices are put in order.
+    """
+    prices = buy_rows.where((F.col("price") > 0) & (F.col("quantity") > 0)).groupBy("item_id", "price").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    item = Window.partitionBy("item_id")
+    up_to = F.sum("n").over(item.orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    middle = prices.withColumns({"up_to": up_to, "all": F.sum("n").over(item)}).where(F.col("up_to") * 2 >= F.col("all"))
+    return middle.groupBy("item_id").agg(F.min("price").alias("usual"))
+
+
+def estimated_daily_revenue(buy_rows: DataFrame) -> DataFrame:
+    """Revenue per day, with purchases that were logged without price or quantity valued as one unit at the usual price.
+
+    Purchases are summed per day and item before they meet the prices.  Those of
+    items that never had a price are counted as ``unknown`` and add nothing.
+    """
+    priced = (F.col("price") > 0) & (F.col("quantity") > 0)
+    daily = buy_rows.groupBy(F.to_date("ts").alias("day"), "item_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(priced).alias("priced"),
+        F.sum(F.when(priced, F.col("amount")).otherwise(0)).alias("recorded"),
+    )
+    valued = daily.join(usual_prices(buy_rows), "item_id", "left").withColumn("open", F.col("rows") - F.col("priced"))
+    guessed = F.coalesce(F.col("open") * F.col("usual"), F.lit(0))
+    return valued.groupBy("day").agg(
+        F.sum("rows").alias("purchases"),
+        F.sum("priced").alias("priced"),
+        F.sum(F.when(F.col("usual").isNotNull(), F.col("open")).otherwise(0)).alias("estimated"),
+        F.sum(F.when(F.col("usual").isNull(), F.col("open")).otherwise(0)).alias("unknown"),
+        F.sum("recorded").alias("recorded_revenue"),
+        F.sum(F.col("recorded") + guessed).alias("estimated_revenue"),
+    )
+
+
+def estimated_daily_revenue_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily revenue as recorded, and with an estimate for purchases without a price."""
+    return estimated_daily_revenue(buys(spark, tables))
+
+
 ROLLING_REVENUE_7D_SQL = _with(b=VALID_BUYS_SQL) + """
 , d AS (SELECT CAST(ts AS DATE) AS day, sum(amount)::BIGINT AS revenue FROM b GROUP BY 1),
 r AS (SELECT min(day) AS lo, max(day) AS hi FROM d),

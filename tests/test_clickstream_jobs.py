@@ -12,6 +12,7 @@ CASES = [
     (J.ingest_buy_log_job, J.INGEST_BUY_LOG_SQL),
     (J.revenue_by_hour_job, J.REVENUE_BY_HOUR_SQL),
     (J.hourly_revenue_per_day_job, J.HOURLY_REVENUE_PER_DAY_SQL),
+    (J.estimated_daily_revenue_job, J.ESTIMATED_DAILY_REVENUE_SQL),
     (J.rolling_revenue_7d_job, J.ROLLING_REVENUE_7D_SQL),
     (J.top_revenue_items_job, J.TOP_REVENUE_ITEMS_SQL),
     (J.basket_size_distribution_job, J.BASKET_SIZE_DISTRIBUTION_SQL),
