@@ -587,11 +587,12 @@ def near_duplicate_reviews_job(spark: SparkSession, tables: str, min_tokens: int
         F.struct("reviewer_id", "asin", "unix_review_time").alias("id"),
         F.array_sort(F.array_distinct(kept_tokens("review_text", "unicode"))).alias("toks"),
     )
-    sets = keyed.where(F.size("toks") >= min_tokens).groupBy("id").agg(F.min("toks").alias("toks"))
+    # A filter before the aggregation would be pushed down and split every text twice.
+    enough = F.when(F.size("toks") >= min_tokens, F.col("toks"))
+    sets = keyed.groupBy("id").agg(F.min(enough).alias("toks")).where(F.col("toks").isNotNull())
     # Equal token sets are compared once; the pairs are then spelt out for their reviews.
-    sets = sets.withColumn("set", F.sha2(F.array_join("toks", " "), 256))
-    ensure_checkpoint_dir(spark)
-    members = sets.select("set", "id").checkpoint()
+    sets = stored(sets.withColumn("set", F.sha2(F.array_join("toks", " "), 256)))
+    members = sets.select("set", "id")
     similar = jaccard_pairs(sets.select(F.col("set").alias("id"), "toks").dropDuplicates(["id"]))
     first, second = (members.select(F.col("set").alias(f"set{x}"), F.col("id").alias(f"id{x}")) for x in "ab")
     across = similar.select(F.col("ida").alias("seta"), F.col("idb").alias("setb"), "jaccard")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from table_checks import assert_same, duck
 
+from millrace.operators.similarity import jaccard_pairs
 from millrace.plans import review_jobs as J
 
 CASES = [
@@ -92,3 +95,30 @@ def test_sample_is_reproducible(spark, sf001):
     assert sorted(map(repr, a)) == sorted(map(repr, b))
     total = spark.read.parquet(f"{sf001}/reviews.parquet").count()
     assert abs(len(a) - 0.01 * total) <= 4 * (0.01 * total) ** 0.5 + 2 + 5
+
+
+def test_similar_sets_equal_brute_force(spark):
+    """Sets of 1 to 600 words of a small vocabulary, so that most share rare words by chance."""
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(900)]
+    sets = [set(draw.sample(words, draw.choice([1, 2, 5, 9, 20, 60, 600]))) for _ in range(150)]
+    for known in list(sets):
+        changed = set(known) ^ set(draw.sample(words, draw.randrange(1 + len(known) // 4)))
+        sets.append(changed or {"w0"})
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "id long, toks array<string>")
+    for num, den in ((4, 5), (1, 2), (1, 1)):
+        want = {
+            (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            for a in range(len(sets)) for b in range(a + 1, len(sets))
+            if len(sets[a] & sets[b]) * den >= len(sets[a] | sets[b]) * num
+        }
+        assert {(r.ida, r.idb): r.jaccard for r in jaccard_pairs(table, num, den).collect()} == want
+
+
+def test_chance_meetings_are_not_shuffled(spark):
+    """Sets that share one rare word all meet, and the join itself has to tell that they differ."""
+    rows = [(i, ["shared"] + [f"w{(i * 7 + j * j) % 5000}" for j in range(1, 12)]) for i in range(50)]
+    pairs = jaccard_pairs(spark.createDataFrame(rows, "id long, toks array<string>"))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    meetings = [line for line in plan.splitlines() if "Join Inner" in line and "size_class" in line]
+    assert len(meetings) == 1 and "bit_count" in meetings[0]
