@@ -159,6 +159,26 @@ def test_stream_session_windows(spark, odd):
     assert got == rows_of(want)
 
 
+def test_late_clicks_join_bursts_of_earlier_batches(spark, tmp_path):
+    # Made-up clicks. The gap of exactly 30 minutes ends no burst, and the second batch fills the gap in session 2.
+    batches = [
+        [(1, "10:00:00", 7), (1, "10:30:00", 8), (1, "11:00:00.000001", 7), (2, "10:50:00", 7), (2, "11:40:00", 9)],
+        [(2, "11:15:00", 7), (2, "10:50:00", 7), (None, "10:00:00", 7)],
+    ]
+    clicks, run = str(tmp_path / "clicks"), str(tmp_path / "run")
+    for batch in batches:
+        rows = [(session, f"2014-04-01T{time}Z", item, "0") for session, time, item in batch]
+        table = spark.createDataFrame(rows, "session_id long, ts string, item_id long, category string")
+        table.write.mode("append").parquet(clicks)
+        query = S.start_session_windows(S.read_stream(spark, clicks, table.schema), f"{run}/sink", f"{run}/checkpoint")
+        # Spark's own operator keeps the state: a Python call for every session and hour would take hours on a large log.
+        assert [o["operatorName"] for o in query.lastProgress["stateOperators"]] == ["dedupe"]
+    found = S.read_session_windows(spark, f"{run}/sink").collect()
+    assert sorted((r.session_id, f"{r.burst_start:%H:%M}", f"{r.burst_end:%H:%M}", r.clicks, r["items"]) for r in found) == [
+        (1, "10:00", "10:30", 2, 2), (1, "11:00", "11:00", 1, 1), (2, "10:50", "11:40", 3, 2)
+    ]
+
+
 def test_tables_in_folders_stream_like_single_files(spark, odd, tmp_path):
     from millrace.streaming import queries as Q
 
