@@ -95,12 +95,14 @@ def _best_new(k: int):
                 if row.known_reviewers is not None:
                     known = np.searchsorted(people, row.known_reviewers), np.searchsorted(goods, row.known_products)
                     scores[known] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                found = np.take_along_axis(scores, best, 1)
-                new = found > -np.inf
-                yield pd.DataFrame(
-                    {"reviewer": np.repeat(people, new.sum(axis=1)), "product": goods[best[new]], "score": found[new]}
-                )
+                # Only scores that reach a reviewer's k-th best are put in order; a full sort would take most of the time.
+                least = np.partition(scores, -k, axis=1)[:, -k, None] if len(goods) > k else -np.inf
+                person, product = np.nonzero((scores >= least) & (scores > -np.inf))
+                score = scores[person, product]
+                order = np.lexsort((product, -score, person))
+                person, product, score = person[order], product[order], score[order]
+                best = np.arange(len(person)) - np.searchsorted(person, person) < k
+                yield pd.DataFrame({"reviewer": people[person[best]], "product": goods[product[best]], "score": score[best]})
 
     return find
 
