@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from millrace.operators.relational import ranked_top_k
 from millrace.session import stored
 
+#: Pairs that one task makes and counts, about; they take some 100 MB.
+PAIRS_OF_TASK = 1_000_000
+
 
 def baskets(df: DataFrame, group: str, item: str) -> DataFrame:
     """Distinct (group, item) rows: each group's set of items."""
@@ -37,9 +40,9 @@ def item_support(b: DataFrame) -> DataFrame:
     return b.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _blocks(b: DataFrame, block_items: int) -> DataFrame:
-    size = stored(b.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / block_items).alias("nblk")))
-    return b.join(size, "g").select("g", "i", F.pmod(F.xxhash64("i"), F.col("nblk")).alias("blk"), "nblk")
+def _group_sizes(b: DataFrame, block_items: int) -> DataFrame:
+    n = F.count(F.lit(1))
+    return stored(b.groupBy("g").agg(F.ceil(n / block_items).alias("nblk"), (n * (n - 1) / 2).alias("pairs")))
 
 
 def pair_counts(b: DataFrame, min_count: int = 1, block_items: int = 5_000) -> DataFrame:
@@ -48,11 +51,16 @@ def pair_counts(b: DataFrame, min_count: int = 1, block_items: int = 5_000) -> D
     if min_count > 1:
         keep = item_support(b).where(F.col("n") >= min_count).select("i")
         b = b.join(keep, "i", "left_semi")
-    blocks = _blocks(b, block_items)
+    sizes = _group_sizes(b, block_items)
+    # A task's memory depends on the pairs that it makes, of which its input's size says little.
+    tasks = int((sizes.agg(F.sum("pairs")).first()[0] or 0) // PAIRS_OF_TASK) + b.sparkSession.sparkContext.defaultParallelism
+    block = F.pmod(F.xxhash64("i"), F.col("nblk")).alias("blk")
+    blocks = b.join(sizes, "g").select("g", "i", block, "nblk")
     other = F.explode(F.sequence(F.lit(0), F.col("nblk") - 1))
     left = blocks.select("g", F.col("i").alias("a"), F.col("blk").alias("bl"), other.alias("br"))
     right = blocks.select("g", F.col("i").alias("b"), F.col("blk").alias("br"), other.alias("bl"))
-    pairs = left.join(right, ["g", "bl", "br"]).where(F.col("a") < F.col("b"))
+    keys = ["g", "bl", "br"]
+    pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).where(F.col("a") < F.col("b"))
     counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
     return counts.where(F.col("together") >= min_count) if min_count > 1 else counts
 

@@ -36,6 +36,19 @@ def test_hot_groups_are_split_exactly(spark):
     assert split == whole and len(whole) == 40 * 39 // 2
 
 
+def test_tasks_grow_with_the_pairs(spark, monkeypatch):
+    from millrace.operators import pairs
+
+    monkeypatch.setattr(pairs, "PAIRS_OF_TASK", 10)
+    b = spark.range(100).selectExpr("id as g", "explode(sequence(id, id + 4)) as i")  # ten pairs in each group
+    counts = pairs.pair_counts(b)
+    tasks = 100 + spark.sparkContext.defaultParallelism
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "RepartitionByExpression" in line]
+    assert len(dealt) == 2 and all(line.endswith(f", {tasks}") for line in dealt)
+    assert {r.together for r in counts.collect()} == {1, 2, 3, 4}
+
+
 def _components(rows):
     parent = {}
 
