@@ -215,3 +215,15 @@ def test_a_time_in_the_far_future_makes_no_row_late(spark, tmp_path):
         S.start_buy_click_attribution(c, b, f"{run}/pairs", f"{run}/pairs-checkpoint")
         assert S.read_hourly_click_windows(spark, f"{run}/windows").count() == number + 1
         assert S.read_buy_click_attribution(spark, f"{run}/pairs").count() == number + 1
+
+
+def test_the_state_of_the_attribution_is_kept_on_disk(spark, odd, tmp_path):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    clicks, buys = (
+        S.read_stream(spark, odd, spark.read.parquet(f"{odd}/{t}.parquet").schema, name_glob=f"{t}.parquet")
+        for t in ("click_log", "buy_log")
+    )
+    query = S.start_buy_click_attribution(clicks, buys, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.customMetrics["rocksdbPutCount"] > 0
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
