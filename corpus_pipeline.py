@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it left and
 the tables folder, and returns a DataFrame.  ``run`` writes every result to the
 shared checkpoint folder and reads it back for the next stage, so a lost
-executor never makes an earlier stage run again.
+executor never makes an earlier stage run again.  Shuffle files are dropped as
+soon as the job that wrote them ends, so they do not pile up over the stages.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import exact_dedup, language_id, near_dedup, packing, substring_dedup
 from millrace.llm.queries import held_out, tokenizer_file
-from millrace.session import scratch_dir
+from millrace.session import scratch_dir, session_settings
 from millrace.sources.tables import read_table
 
 
@@ -57,8 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_dir(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        for name, stage in STAGES:
+            path = scratch_dir(spark, name)
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

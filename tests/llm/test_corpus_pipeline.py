@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import time
+from pathlib import Path
+
 import corpus_pipeline
 from millrace.sources.tables import read_table
 
@@ -24,3 +28,21 @@ def test_stages_accept_an_empty_table(spark, odd):
     none = read_table(spark, odd, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, odd).count() == 0
+
+
+def test_no_shuffle_files_are_left_behind(spark, odd, monkeypatch):
+    local = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")
+    folders = [f for root in local.split(",") for f in Path(root).glob("blockmgr-*")]
+    assert folders
+
+    def shuffled() -> set[Path]:
+        return {f for folder in folders for f in folder.glob("*/shuffle_*")}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:2])
+    before = shuffled()
+    corpus_pipeline.run(spark, odd)
+    # Executors delete the files a moment after the job has ended.
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
