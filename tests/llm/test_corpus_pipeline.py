@@ -30,7 +30,7 @@ def test_stages_accept_an_empty_table(spark, odd):
         assert stage(spark, none, odd).count() == 0
 
 
-def test_no_shuffle_files_are_left_behind(spark, odd, monkeypatch):
+def test_no_shuffle_files_are_left_behind(spark, tmp_path, monkeypatch):
     local = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")
     folders = [f for root in local.split(",") for f in Path(root).glob("blockmgr-*")]
     assert folders
@@ -38,11 +38,16 @@ def test_no_shuffle_files_are_left_behind(spark, odd, monkeypatch):
     def shuffled() -> set[Path]:
         return {f for folder in folders for f in folder.glob("*/shuffle_*")}
 
+    # Made-up documents, each text twice.
+    rows = [(i, "web", "en", 6, f"text {i % 50}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:2])
     before = shuffled()
-    corpus_pipeline.run(spark, odd)
+    kept = corpus_pipeline.run(spark, str(tmp_path))
     # Executors delete the files a moment after the job has ended.
     until = time.monotonic() + 20
     while shuffled() - before and time.monotonic() < until:
         time.sleep(0.2)
     assert not shuffled() - before
+    assert kept.count() == 50

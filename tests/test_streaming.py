@@ -217,13 +217,22 @@ def test_a_time_in_the_far_future_makes_no_row_late(spark, tmp_path):
         assert S.read_buy_click_attribution(spark, f"{run}/pairs").count() == number + 1
 
 
-def test_the_state_of_the_attribution_is_kept_on_disk(spark, odd, tmp_path):
+def test_the_state_of_the_attribution_is_kept_on_disk(spark, tmp_path):
     before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    clicks, buys = (
-        S.read_stream(spark, odd, spark.read.parquet(f"{odd}/{t}.parquet").schema, name_glob=f"{t}.parquet")
-        for t in ("click_log", "buy_log")
+    # Made-up click and purchase of one session.
+    click = spark.createDataFrame(
+        [(1, "2014-04-01T10:00:00Z", 7, "0")], "session_id long, ts string, item_id long, category string"
     )
+    buy = spark.createDataFrame(
+        [(1, "2014-04-01T10:30:00Z", 7, 100, 1)],
+        "session_id long, ts string, item_id long, price long, quantity long",
+    )
+    click.write.parquet(str(tmp_path / "clicks"))
+    buy.write.parquet(str(tmp_path / "buys"))
+    clicks = S.read_stream(spark, str(tmp_path / "clicks"), click.schema)
+    buys = S.read_stream(spark, str(tmp_path / "buys"), buy.schema)
     query = S.start_buy_click_attribution(clicks, buys, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
     state = query.recentProgress[0].stateOperators[0]
     assert state.customMetrics["rocksdbPutCount"] > 0
+    assert S.read_buy_click_attribution(spark, str(tmp_path / "sink")).count() == 1
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
