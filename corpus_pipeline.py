@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import exact_dedup, language_id, near_dedup, packing, substring_dedup
 from millrace.llm.queries import held_out, tokenizer_file
-from millrace.session import scratch_dir, session_settings
+from millrace.session import SMALL_BATCHES, scratch_dir, session_settings
 from millrace.sources.tables import read_table
 
 
@@ -58,7 +58,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
     docs = read_table(spark, sf_dir, "documents")
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(spark, SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         for name, stage in STAGES:
             path = scratch_dir(spark, name)
             stage(spark, docs, sf_dir).write.parquet(path)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from millrace.llm.exact_dedup import choose_survivors
 from millrace.llm.words import hash_words, inside, mix, row_slices, text_buffer, windows, word_bounds
 from millrace.operators.graph import link_components
-from millrace.session import ensure_checkpoint_dir, stored
+from millrace.session import SMALL_BATCHES, ensure_checkpoint_dir, session_settings, stored
 
 SHINGLE = 5
 #: Each band has slots of its own: bands that share slots tend to miss a pair together.
@@ -36,6 +36,8 @@ BANDS, BAND_SLOTS = 48, 7
 SLOTS = BANDS * BAND_SLOTS
 #: Documents and shingles that one block of a family holds on average at most.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 500_000
+#: Bytes of text that a task sketches at once, and shingles whose points it draws at once.
+SKETCHED_TOGETHER, DRAWN_TOGETHER = 2 << 20, 1 << 17
 
 
 def signatures(row: np.ndarray, shingle: np.ndarray, count: np.ndarray, rows: int) -> np.ndarray:
@@ -58,27 +60,35 @@ def _fill(slots: np.ndarray, row: np.ndarray, shingle: np.ndarray, count: np.nda
     """Enter the points of all shingles up to the time ``until`` of each row."""
     low, length, level = 0, 1, 0
     while len(row):
-        at_row, seed, weight = row, shingle + np.uint64(level << 32), count
-        time, step = np.zeros(len(row)), 0
-        while len(at_row):
-            random = mix(seed + np.uint64(step + 1))
-            time = time - np.log((random.astype(np.float64) + 1) / 2.0**64) / (SLOTS * length)
-            early = time <= until[at_row]
-            at_row, seed, weight, time, random = (x[early] for x in (at_row, seed, weight, time, random))
-            random = mix(random)
-            height = low + (random >> np.uint64(40)) % np.uint64(length)
-            seen = height < weight
-            place = at_row * SLOTS + (random % np.uint64(SLOTS)).astype(np.int64)
-            # The earliest point wins: its time in the high bits, random bits below to tell points apart.
-            point = time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
-            point |= random >> np.uint64(32)
-            np.minimum.at(slots, place[seen], point[seen])
-            step += 1
+        for first in range(0, len(row), DRAWN_TOGETHER):
+            part = slice(first, first + DRAWN_TOGETHER)
+            _draw(slots, row[part], shingle[part] + np.uint64(level << 32), count[part], until, low, length)
         low, length, level = low + length, max(1, low + length), level + 1
         more = count > low
         row, shingle, count = row[more], shingle[more], count[more]
 
 
+def _draw(
+    slots: np.ndarray, row: np.ndarray, seed: np.ndarray, weight: np.ndarray, until: np.ndarray, low: int, length: int
+) -> None:
+    """Enter the points of one interval of the weight axis, which starts at ``low``."""
+    time, step = np.zeros(len(row)), 0
+    while len(row):
+        random = mix(seed + np.uint64(step + 1))
+        time = time - np.log((random.astype(np.float64) + 1) / 2.0**64) / (SLOTS * length)
+        early = time <= until[row]
+        row, seed, weight, time, random = (x[early] for x in (row, seed, weight, time, random))
+        random = mix(random)
+        height = low + (random >> np.uint64(40)) % np.uint64(length)
+        seen = height < weight
+        place = row * SLOTS + (random % np.uint64(SLOTS)).astype(np.int64)
+        # The earliest point wins: its time in the high bits, random bits below to tell points apart.
+        point = time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
+        point |= random >> np.uint64(32)
+        np.minimum.at(slots, place[seen], point[seen])
+        step += 1
+
+
 def _bands(signature: np.ndarray) -> np.ndarray:
     """A key for each band of each signature."""
     keys = np.zeros((len(signature), BANDS), np.uint64)
@@ -96,7 +106,7 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(part, row_slices(batch, "text"))
+            yield from map(part, row_slices(batch, "text", SKETCHED_TOGETHER))
 
     def part(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = text_buffer(batch.column("text"))
@@ -200,7 +210,8 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     ensure_checkpoint_dir(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
-    sketches = sketch(docs, id_col, text_col).checkpoint()
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        sketches = sketch(docs, id_col, text_col).checkpoint()
     copies = choose_survivors(sketches, "id", "digest").checkpoint()
     firsts = copies.where(F.col("kept") & F.col("id").isNotNull()).select("id")
     keys = sketches.select("id", F.explode("bands").alias("key"))

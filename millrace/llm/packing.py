@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import PIECES, BytePairCodec, share_tokenizer
-from millrace.session import ensure_checkpoint_dir
+from millrace.session import SMALL_BATCHES, ensure_checkpoint_dir, session_settings
 
 #: Partitions whose underfull sequences meet in one partition of the next round.
 FAN_IN = 8
@@ -122,7 +122,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, slack: int = 4) -> DataFrame:
     ensure_checkpoint_dir(pieces.sparkSession)
     # Pieces are stored once: packing must see the same rows when a task is repeated.
     pieces = pieces.drop("sequence_id", "offset")
-    pieces = pieces.withColumn("_item", F.monotonically_increasing_id()).checkpoint()
+    with session_settings(pieces.sparkSession, SMALL_BATCHES):
+        pieces = pieces.withColumn("_item", F.monotonically_increasing_id()).checkpoint()
     item = F.struct(F.col("_item").alias("item"), F.lit(0).cast("long").alias("offset"))
     bins = pieces.select(F.coalesce("length", F.lit(0)).alias("used"), F.array(item).alias("items"))
     schema = "used long, items array<struct<item: long, offset: long>>, final boolean"

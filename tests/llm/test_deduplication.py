@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from millrace.llm import exact_dedup, near_dedup, substring_dedup
+from millrace.llm.words import hash_words, word_bounds
 
 SCHEMA = "doc_id long, text string, digest string, id int, n_words string, kept string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -112,6 +114,24 @@ def test_signatures_estimate_weighted_similarity():
     assert np.std(errors) < 0.06
 
 
+def test_sketching_takes_little_memory():
+    def most_mb(work, *given) -> float:
+        tracemalloc.start()
+        try:
+            work(*given)
+            return tracemalloc.get_traced_memory()[1] / 1e6
+        finally:
+            tracemalloc.stop()
+
+    # Made-up text of 4 MB, and made-up documents of 600 shingles each.
+    text = np.frombuffer(b"word " * 800_000, np.uint8)
+    starts = word_bounds(text, np.array([0, len(text)]))[0]
+    assert most_mb(hash_words, text, starts) < 32
+    row = np.repeat(np.arange(1000), 600)
+    shingle = np.arange(len(row), dtype=np.uint64)
+    assert most_mb(near_dedup.signatures, row, shingle, np.ones(len(row), np.int64), 1000) < 40
+
+
 def test_bands_rarely_miss_a_pair_at_the_threshold():
     draw, missed = np.random.default_rng(5), 0
     for _ in range(20):
