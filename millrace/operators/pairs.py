item_similarity: shuffle sessions and pairs of items once

Symptom: item_similarity shuffled over ten times its input. It read the click log twice, moved the items of each session six times and read the counts of all pairs once for each direction.
Evidence: over a click log of 28 MB (2.8 million rows) it wrote 333 MB of shuffle data and read 505 MB; 99 MB of it are the pairs themselves, which were read twice.
Fix: The distinct items of the sessions are stored once. Only sessions that are cut into blocks are looked up, both sides of the pair join use one shuffle, and pairs get their score before they are turned round. The table of cut sessions is broadcast up to 10,000 rows and joined by a shuffle beyond that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1227 -> 789 s, shuffle 5.26 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.29 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 675 -> 541 MB; at 6 GB of input CPU 6296 -> 3852 s, shuffle 29.13 -> 20.11 GB, spill 0.34 -> 0.49 GB, read 3.48 -> 1.74 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 1779 -> 1645 MB.

@@ -10,10 +10,10 @@ affordable at scale:
   of pairs the bound is found first from the exact counts of pairs among
   the most frequent items.
 * **Split hot groups.** A group holding a large share of all rows would put
-  all of its pairs in one join task.  A group is cut into blocks of about
-  ``block_items`` items by a hash of the item and every pair of blocks is
-  joined separately, so a task's work is bounded however large the group.
-  Groups of up to ``block_items`` items are not replicated.
+  all of its pairs in one join task.  A group of more than ``block_items``
+  items is cut into blocks of about half as many by a hash of the item and
+  every two blocks are joined separately, so a task's work is bounded however
+  large the group.  Smaller groups are not replicated.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from millrace.session import stored
 #: Pairs that one task makes and counts, about; they take some 100 MB.
 PAIRS_OF_TASK = 1_000_000
 
+#: Up to so many groups that are cut into blocks are sent to every task; more of them are joined by a shuffle.
+FEW_GROUPS = 10_000
+
 
 def baskets(df: DataFrame, group: str, item: str) -> DataFrame:
     """Distinct (group, item) rows: each group's set of items."""
@@ -42,25 +45,37 @@ def item_support(b: DataFrame) -> DataFrame:
 
 def _group_sizes(b: DataFrame, block_items: int) -> DataFrame:
     n = F.count(F.lit(1))
-    return stored(b.groupBy("g").agg(F.ceil(n / block_items).alias("nblk"), (n * (n - 1) / 2).alias("pairs")))
+    nblk = F.when(n > block_items, F.ceil(2 * n / block_items)).otherwise(1)
+    return stored(b.groupBy("g").agg(nblk.alias("nblk"), (n * (n - 1) / 2).alias("pairs")))
 
 
 def pair_counts(b: DataFrame, min_count: int = 1, block_items: int = 5_000) -> DataFrame:
     """``(a, b, together)`` for every unordered pair ``a < b`` of items that
     share at least ``min_count`` groups."""
+    # Rare items still count here, as leaving them out takes a shuffle that is then needed only once.
+    sizes = _group_sizes(b, block_items)
+    split = F.col("nblk") > 1
+    total = sizes.agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs"), F.count_if(split).alias("split")).first()
+    # A task's memory depends on the pairs that it makes, of which its input's size says little.
+    tasks = int(total.pairs // PAIRS_OF_TASK) + b.sparkSession.sparkContext.defaultParallelism
     if min_count > 1:
         keep = item_support(b).where(F.col("n") >= min_count).select("i")
         b = b.join(keep, "i", "left_semi")
-    sizes = _group_sizes(b, block_items)
-    # A task's memory depends on the pairs that it makes, of which its input's size says little.
-    tasks = int((sizes.agg(F.sum("pairs")).first()[0] or 0) // PAIRS_OF_TASK) + b.sparkSession.sparkContext.defaultParallelism
-    block = F.pmod(F.xxhash64("i"), F.col("nblk")).alias("blk")
-    blocks = b.join(sizes, "g").select("g", "i", block, "nblk")
-    other = F.explode(F.sequence(F.lit(0), F.col("nblk") - 1))
-    left = blocks.select("g", F.col("i").alias("a"), F.col("blk").alias("bl"), other.alias("br"))
-    right = blocks.select("g", F.col("i").alias("b"), F.col("blk").alias("br"), other.alias("bl"))
-    keys = ["g", "bl", "br"]
-    pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).where(F.col("a") < F.col("b"))
+    large = sizes.where(split).select("g", "nblk")
+    nblk = F.coalesce("nblk", F.lit(1))
+    blocks = b.join(F.broadcast(large) if total.split <= FEW_GROUPS else large, "g", "left").select(
+        "g", "i", F.pmod(F.xxhash64("i"), nblk).alias("blk"), F.explode(F.sequence(F.lit(0), nblk - 1)).alias("other")
+    )
+    # Both sides of the join are the same rows, so that Spark shuffles them once.
+    keys = ["g", "low", "high"]
+    dealt = blocks.select(
+        "g", "i", "blk", F.least("blk", "other").alias("low"), F.greatest("blk", "other").alias("high")
+    ).repartition(tasks, *keys)
+    left = dealt.select(*keys, F.col("i").alias("a"), F.col("blk").alias("bl"))
+    right = dealt.select(*keys, F.col("i").alias("b"), F.col("blk").alias("br"))
+    # Two items of one block meet wherever the block goes, and count where it meets itself.
+    once = (F.col("bl") != F.col("br")) | (F.col("low") == F.col("high"))
+    pairs = left.join(right, keys).where((F.col("a") < F.col("b")) & once)
     counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
     return counts.where(F.col("together") >= min_count) if min_count > 1 else counts
 
@@ -87,8 +102,7 @@ def top_pairs(b: DataFrame, k: int, probe_items: int = 200, **kw) -> DataFrame:
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each unordered pair as the two ordered pairs ``(a, b)`` and ``(b, a)``."""
     rest = [c for c in pairs.columns if c not in ("a", "b")]
-    swapped = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), *rest)
-    return pairs.unionByName(swapped)
+    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), *rest)
 
 
 def cosine(shared: Column, n_a: Column, n_b: Column) -> Column:

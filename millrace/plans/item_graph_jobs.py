@@ -17,6 +17,7 @@ from millrace.operators.pairs import (
 from millrace.operators.relational import top_k, top_k_per_group
 from millrace.operators.sequences import consecutive_pairs
 from millrace.plans.clickstream_jobs import VALID_BUYS_SQL, VALID_CLICKS_SQL, buys, clicks
+from millrace.session import stored
 from millrace.sources.logs import valid_clicks
 from millrace.sources.tables import read_table
 
@@ -85,16 +86,15 @@ SELECT * FROM r WHERE rank <= 10
 def item_similarity_job(spark: SparkSession, tables: str, k: int = 10, min_shared: int = 2) -> DataFrame:
     """For each item, the ``k`` items most similar by the cosine of their
     session sets, among items sharing at least ``min_shared`` sessions."""
-    b = baskets(clicks(spark, tables), "session_id", "item_id")
-    counts = both_directions(pair_counts(b, min_count=min_shared))
+    b = stored(baskets(clicks(spark, tables), "session_id", "item_id"))
     support = item_support(b)
     na = support.select(F.col("i").alias("a"), F.col("n").alias("na"))
     nb = support.select(F.col("i").alias("b"), F.col("n").alias("nb"))
-    scored = counts.join(na, "a").join(nb, "b").select(
-        F.col("a").alias("item_id"),
-        F.col("b").alias("other_id"),
-        cosine(F.col("together"), F.col("na"), F.col("nb")).alias("sim"),
-        F.col("together").alias("shared"),
+    similar = pair_counts(b, min_count=min_shared).join(na, "a").join(nb, "b").select(
+        "a", "b", cosine(F.col("together"), F.col("na"), F.col("nb")).alias("sim"), F.col("together").alias("shared")
+    )
+    scored = both_directions(similar).select(
+        F.col("a").alias("item_id"), F.col("b").alias("other_id"), "sim", "shared"
     )
     ranked = top_k_per_group(scored, ["item_id"], [F.desc("sim"), F.asc("other_id")], k)
     return ranked.select("item_id", "rank", "other_id", "sim", "shared")

@@ -36,6 +36,28 @@ def test_hot_groups_are_split_exactly(spark):
     assert split == whole and len(whole) == 40 * 39 // 2
 
 
+@pytest.mark.parametrize("few", [-1, 10])
+def test_split_groups_count_only_frequent_items(spark, monkeypatch, few):
+    from millrace.operators import pairs
+
+    monkeypatch.setattr(pairs, "FEW_GROUPS", few)
+    # Made-up sessions with a repeated click and nulls: 1 and 2 share the items 20 to 39, and 3 has two of these.
+    rows = [(1, i) for i in range(40)] + [(2, i) for i in range(20, 60)] + [(3, 20), (3, 21), (3, 21), (None, 1), (4, None)]
+    b = pairs.baskets(spark.createDataFrame(rows, "s long, i long"), "s", "i")
+    found = {(r.a, r.b): r.together for r in pairs.pair_counts(b, min_count=2, block_items=7).collect()}
+    assert found == {(x, y): 2 for x in range(20, 40) for y in range(x + 1, 40)} | {(20, 21): 3}
+
+
+def test_similarity_reads_clicks_once_and_deals_sessions_once(spark, sf001):
+    similar = J.item_similarity_job(spark, sf001)
+    similar.collect()
+    plan = similar._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "FileScan" not in plan  # the sessions' items were stored
+    assert "Union" not in plan  # the counts of pairs are read once for both directions
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert ["ReusedExchange" in line for line in dealt].count(False) == 1
+
+
 def test_tasks_grow_with_the_pairs(spark, monkeypatch):
     from millrace.operators import pairs
 
