stream_buy_click_attribution: join log rows without their time as text

Symptom: stream_buy_click_attribution shuffled nearly four times its input.
Evidence: over logs of 30 MB it wrote and read 105 MB of shuffle data, 94 MB of it in the clicks on their way to the join. Each click carried its time three times: as text, as wall-clock time and as an instant.
Fix: Rows carry the wall-clock time once, with a short note of how the text was written (its length and zone), which tells apart the same rows as the text did. The join compares the wall-clock times themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 1282 s, shuffle 1.11 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7818 -> 6329 s, shuffle 6.68 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.03 GB, longest task 55 -> 48 s, peak JVM execution memory of a task 168 -> 134 MB; with hot keys, at 1 GB of input CPU 1300 -> 1118 s, shuffle 1.05 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -32,6 +32,17 @@ def wall_clock(ts_text: Column | str) -> Column:
     return F.when(local != "", local.try_cast("timestamp_ntz"))
 
 
+def time_form(ts_text: Column | str) -> Column:
+    """How an accepted time text is written: its length and its zone, such as ``24Z``.
+
+    The wall-clock time and this form together are as distinct as the texts,
+    and take less room.
+    """
+    text = _col(ts_text)
+    zone = F.when(F.endswith(text, F.lit("Z")), F.lit("Z")).otherwise(F.right(text, F.lit(6)))
+    return F.concat(F.length(text).cast("string"), zone)
+
+
 def has_offset(ts_text: Column | str) -> Column:
     """True when the time text ends with ``+HH:MM`` or ``-HH:MM``."""
     return _col(ts_text).rlike(r"[+-]\d{2}:\d{2}$")

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.functions.text import kept_tokens
-from millrace.functions.time import hour_label, wall_clock
+from millrace.functions.time import hour_label, time_form, wall_clock
 from millrace.operators.relational import top_k
 from millrace.plans.upload_jobs import DELETE_EVENT, body_text
 from millrace.session import session_settings
@@ -361,24 +361,23 @@ def start_buy_click_attribution(
     finds its partners however late it is.  That state grows with the logs, so
     it is kept on disk; a checkpoint begun with another store goes on with it.
     """
-    clicks = valid_clicks(clicks_stream.withColumn("click_text", F.col("ts")), ["click_text"])
+    clicks = valid_clicks(clicks_stream.withColumn("click_form", time_form("ts")), ["click_form"])
     c = clicks.select(
         F.col("session_id").alias("c_session"),
         F.col("item_id").alias("c_item"),
         F.col("ts").alias("click_ts"),
-        "click_text",
+        "click_form",
         F.col("category").alias("c_category"),
-        event_instant("ts").alias("c_event"),
     )
-    buys = valid_buys(buys_stream.withColumn("buy_text", F.col("ts")), ["buy_text"])
-    b = buys.withColumnRenamed("ts", "buy_ts").withColumn("b_event", event_instant("buy_ts"))
+    buys = valid_buys(buys_stream.withColumn("buy_form", time_form("ts")), ["buy_form"])
+    b = buys.withColumnRenamed("ts", "buy_ts").select(*_PURCHASE)
     cond = (
         (F.col("c_session") == F.col("session_id"))
         & (F.col("c_item") == F.col("item_id"))
-        & (F.col("c_event") >= F.col("b_event") - F.expr("INTERVAL 1 HOUR"))
-        & (F.col("c_event") <= F.col("b_event"))
+        & (F.col("click_ts") >= F.col("buy_ts") - F.expr("INTERVAL 1 HOUR"))
+        & (F.col("click_ts") <= F.col("buy_ts"))
     )
-    pairs = b.join(c, cond, "inner").select(*_PURCHASE, "click_ts", "click_text", "c_category")
+    pairs = b.join(c, cond, "inner").select(*_PURCHASE, "click_ts", "click_form", "c_category")
     writer = _writer(pairs, checkpoint, available_now).outputMode("append").format("parquet").option("path", sink)
     # A query copies the session's settings when it starts.
     with session_settings(pairs.sparkSession, _JOIN_STATE_ON_DISK):
@@ -387,7 +386,7 @@ def start_buy_click_attribution(
 
 
 # Purchase rows are told apart by all their columns, the time as written.
-_PURCHASE = ["session_id", "item_id", "buy_ts", "buy_text", "price", "quantity"]
+_PURCHASE = ["session_id", "item_id", "buy_ts", "buy_form", "price", "quantity"]
 
 
 def read_buy_click_attribution(spark: SparkSession, sink: str) -> DataFrame:
@@ -396,7 +395,7 @@ def read_buy_click_attribution(spark: SparkSession, sink: str) -> DataFrame:
     matched = spark.read.parquet(sink).distinct().groupBy(*_PURCHASE)
     return matched.agg(
         F.count(F.lit(1)).alias("clicks_before"), F.min("click_ts").alias("first_click")
-    ).drop("buy_text", "price", "quantity")
+    ).drop("buy_form", "price", "quantity")
 
 
 # ------------------------------------------------------------ session windows

@@ -139,6 +139,27 @@ def test_stream_buy_click_attribution(spark, sf001):
     assert got == sql_rows(sf001, sql)
 
 
+def test_attribution_counts_times_as_written_without_their_text(spark, tmp_path):
+    # Made-up clicks and purchases: one wall-clock time written in six ways, some rows twice, and nulls.
+    times = ["10:00:00Z", "10:00:00.0Z", "10:00:00.000000Z", "10:00:00+02:00", "10:00:00-02:00", "10:00:00+00:00"]
+    clicks = [(1, f"2014-04-01T{time}", 7, "0") for time in [*times, times[0], times[3]]]
+    clicks += [(1, "2014-04-01T10:00:00Z", 7, None)] * 2 + [(1, None, 7, "0"), (None, "2014-04-01T10:00:00Z", 7, "0")]
+    clicks += [(1, "2014-04-01T09:59:59.999Z", 7, "0"), (1, "2014-04-01T11:00:00.001Z", 7, "0")]
+    buys = [(1, f"2014-04-01T{time}", 7, 5, 1) for time in ("11:00:00Z", "11:00:00.0Z", "11:00:00Z")]
+    tables = {
+        "clicks": spark.createDataFrame(clicks, "session_id long, ts string, item_id long, category string"),
+        "buys": spark.createDataFrame(buys, "session_id long, ts string, item_id long, price long, quantity long"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / name))
+    streams = [S.read_stream(spark, str(tmp_path / name), table.schema) for name, table in tables.items()]
+    S.start_buy_click_attribution(*streams, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    found = S.read_buy_click_attribution(spark, str(tmp_path / "sink")).collect()
+    assert [(r.clicks_before, f"{r.buy_ts:%H:%M}", f"{r.first_click:%H:%M}") for r in found] == [(7, "11:00", "10:00")] * 2
+    pairs = spark.read.parquet(str(tmp_path / "sink"))
+    assert not [r for r in pairs.collect() if any("2014" in x for x in r if isinstance(x, str))]
+
+
 def test_stream_session_windows(spark, odd):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
