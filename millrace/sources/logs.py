session_timeline: parse each log once for the timeline and the rows set aside

Symptom: session_timeline read and parsed its comma-separated logs three times: for the rows that are set aside, for the sample that sorting by range takes, and for the sort itself.
Evidence: over logs of 2.9 million rows it read 11.6 million rows, and parsing took most of its 1510 CPU seconds a GB.
Fix: Each log is parsed and checked once, and this copy is stored. checked_clicks and checked_buys give it, and the functions for usable and unusable rows take it like a raw log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1003 -> 663 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 1.77 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 3976 -> 2503 s, shuffle 8.76 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 28.80 -> 10.86 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 856 -> 816 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 1.75 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -68,6 +68,10 @@ def read_buys(spark: SparkSession, path: str, mode: str = "FAILFAST", quoted: bo
     return _read_csv(spark, path, BUY_RAW_SCHEMA, mode, quoted)
 
 
+#: Columns that the checks add to a log.
+_CHECKED = ("_ts", "_reason")
+
+
 def _reason(checks: list[tuple[Column, str]]) -> Column:
     """The names of all failing checks, or null when every check passes."""
     return F.nullif(F.concat_ws(", ", *(F.when(~ok, F.lit(name)) for ok, name in checks)), F.lit(""))
@@ -87,7 +91,14 @@ def _usable(checked: DataFrame, strict: bool) -> DataFrame:
     return checked.where(F.when(F.col("_reason").isNull(), True).otherwise(error))
 
 
-def _with_click_checks(raw: DataFrame) -> DataFrame:
+def checked_clicks(raw: DataFrame) -> DataFrame:
+    """Click rows with their parsed time and the names of the checks that they fail.
+
+    ``valid_clicks`` and ``bad_clicks`` take these rows like raw ones, so a
+    stored copy serves both and the log is read and parsed once.
+    """
+    if "_reason" in raw.columns:
+        return raw
     parsed = raw.withColumn("_ts", wall_clock("ts"))
     reason = _reason(
         [
@@ -99,7 +110,10 @@ def _with_click_checks(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("_reason", reason)
 
 
-def _with_buy_checks(raw: DataFrame) -> DataFrame:
+def checked_buys(raw: DataFrame) -> DataFrame:
+    """Purchase rows with their parsed time and the names of the checks that they fail, as ``checked_clicks``."""
+    if "_reason" in raw.columns:
+        return raw
     parsed = raw.withColumn("_ts", wall_clock("ts"))
     reason = _reason(
         [
@@ -123,7 +137,7 @@ def valid_clicks(raw: DataFrame, more: Sequence[str] = (), strict: bool = False)
     unusable row fails the job instead of being left out.
     """
     return (
-        _usable(_with_click_checks(raw), strict)
+        _usable(checked_clicks(raw), strict)
         .select("session_id", F.col("_ts").alias("ts"), "item_id", "category", *more)
     )
 
@@ -131,9 +145,10 @@ def valid_clicks(raw: DataFrame, more: Sequence[str] = (), strict: bool = False)
 def bad_clicks(raw: DataFrame) -> DataFrame:
     """Unusable click rows with their original fields and a ``reason``."""
     return (
-        _with_click_checks(raw)
+        checked_clicks(raw)
         .where(F.col("_reason").isNotNull())
-        .select(*[F.col(c) for c in raw.columns], F.col("_reason").alias("reason"))
+        .withColumnRenamed("_reason", "reason")
+        .select(*[c for c in raw.columns if c not in _CHECKED], "reason")
     )
 
 
@@ -141,7 +156,7 @@ def valid_buys(raw: DataFrame, more: Sequence[str] = (), strict: bool = False) -
     """Usable purchase rows, typed, with ``amount = price * quantity`` (64-bit)
     and the columns of ``raw`` named in ``more``; ``strict`` as for clicks."""
     return (
-        _usable(_with_buy_checks(raw), strict)
+        _usable(checked_buys(raw), strict)
         .select(
             "session_id",
             F.col("_ts").alias("ts"),
@@ -157,9 +172,10 @@ def valid_buys(raw: DataFrame, more: Sequence[str] = (), strict: bool = False) -
 def bad_buys(raw: DataFrame) -> DataFrame:
     """Unusable purchase rows with their original fields and a ``reason``."""
     return (
-        _with_buy_checks(raw)
+        checked_buys(raw)
         .where(F.col("_reason").isNotNull())
-        .select(*[F.col(c) for c in raw.columns], F.col("_reason").alias("reason"))
+        .withColumnRenamed("_reason", "reason")
+        .select(*[c for c in raw.columns if c not in _CHECKED], "reason")
     )
 
 

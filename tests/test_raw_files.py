@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from table_checks import assert_same, rows_of
 
 from millrace.plans import clickstream_jobs, text_jobs
-from millrace.sources.logs import bad_buys, bad_clicks, read_clicks
+from millrace.session import stored
+from millrace.sources.logs import bad_buys, bad_clicks, checked_buys, checked_clicks, read_clicks, valid_buys, valid_clicks
 from millrace.sources.tables import BAD_LINES, read_table
 
 
@@ -55,6 +56,23 @@ def test_missing_table_is_an_error(spark, tmp_path):
             read_table(spark, str(tmp_path), name).count()
 
 
+def test_checked_logs_are_sorted_like_raw_ones(spark, odd, tmp_path):
+    # Made-up click lines: usable, twice, without a time, and with letters for an item.
+    lines = ["1,2014-04-01T10:00:00Z,7,0", "1,2014-04-01T10:00:00Z,7,0", "2,,7,0", "3,2014-04-01T10:00:00Z,seven,0"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    files = read_clicks(spark, str(tmp_path), "PERMISSIVE")
+    clicks, buys = read_table(spark, odd, "click_log"), read_table(spark, odd, "buy_log")
+    for raw, check, parts in (
+        (files, checked_clicks, (valid_clicks, bad_clicks)),
+        (clicks, checked_clicks, (valid_clicks, bad_clicks)),
+        (buys, checked_buys, (valid_buys, bad_buys)),
+    ):
+        copy = stored(check(raw))
+        for part in parts:
+            assert part(copy).columns == part(raw).columns
+            assert rows_of(part(copy)) == rows_of(part(raw)) != []
+
+
 def test_timeline(spark, odd):
     clicks, buys = read_table(spark, odd, "click_log"), read_table(spark, odd, "buy_log")
     assert_same(clickstream_jobs.session_timeline(clicks, buys, strict=False), odd, clickstream_jobs.SESSION_TIMELINE_SQL)
